@@ -29,9 +29,7 @@ def versus_control(df: DataFrame, by: Sequence[str], arm: str, control: str,
     arms = df.where(F.col(arm) != control).select(*by, F.col(arm).alias("__cmp")).distinct()
     treated = df.where(F.col(arm) != control).withColumn("__cmp", F.col(arm)).withColumn("t", F.lit(1))
     ctrl = df.where(F.col(arm) == control).join(arms, list(by), "inner").withColumn("t", F.lit(0))
-    both = treated.unionByName(ctrl)
-    if cmp_name != arm:
-        both = both.drop(arm)
+    both = treated.unionByName(ctrl).drop(arm)
     return both.withColumnRenamed("__cmp", cmp_name)
 
 
@@ -297,3 +295,55 @@ def cohen_d(df: DataFrame, by: Sequence[str], y: str) -> DataFrame:
 
 def column_expr(df: DataFrame, name: str) -> Column:
     return F.col(f"`{name}`")
+
+
+def block_bootstrap_diff(df: DataFrame, by: Sequence[str], unit_key: Sequence[str], y: str,
+                         reps: int = 1000, seed: int = 0, blocks: int = 1024) -> DataFrame:
+    """Bootstrap of the difference in means (t=1 minus t=0) over hash blocks of units.
+
+    Units are assigned to ``blocks`` random blocks per arm by a hash of their
+    key, and each block is reduced to (count, sum) in one grouped pass.  Blocks
+    are independent and identically distributed, so resampling blocks with
+    Poisson(1) weights is a valid bootstrap of the mean; when an arm has fewer
+    units than blocks it is the ordinary unit bootstrap.  The replicate work
+    is ``reps x blocks`` per comparison whatever the data size, and runs in one
+    vectorised task per comparison.  Weights come from a generator seeded by
+    the comparison key and ``seed``, so the same seed gives the same output.
+    """
+    import zlib
+
+    import numpy as np
+    import pandas as pd
+
+    data = df.where(F.col(y).isNotNull())
+    bid = (F.abs(F.xxhash64(*[F.col(k) for k in unit_key], F.lit(f"blk{seed}"))) % blocks).cast("int")
+    bl = data.groupBy(*by, "t", bid.alias("__b")).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(F.col(y).cast("double")).alias("__s"))
+    by = list(by)
+
+    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        rng = np.random.default_rng([seed, zlib.crc32("\x1f".join(map(str, key)).encode())])
+        means, est = [], []
+        for arm in (1, 0):
+            part = pdf[pdf["t"] == arm]
+            n = part["__n"].to_numpy(dtype="float64")
+            s = part["__s"].to_numpy(dtype="float64")
+            w = rng.poisson(1.0, size=(reps, len(n))).astype("float64")
+            den = w @ n
+            with np.errstate(invalid="ignore", divide="ignore"):
+                means.append(np.where(den > 0, (w @ s) / den, np.nan))
+            est.append(s.sum() / n.sum() if n.sum() > 0 else np.nan)
+        d = means[0] - means[1]
+        d = d[~np.isnan(d)]
+        row = dict(zip(by, key))
+        row.update(estimate=est[0] - est[1],
+                   se_boot=float(np.std(d, ddof=1)) if len(d) > 1 else None,
+                   ci_low=float(np.percentile(d, 2.5)) if len(d) else None,
+                   ci_high=float(np.percentile(d, 97.5)) if len(d) else None,
+                   reps=int(len(d)))
+        return pd.DataFrame([row])
+
+    types = {f.name: f.dataType.simpleString() for f in bl.schema.fields}
+    schema = ", ".join([f"`{b}` {types[b]}" for b in by] +
+                       ["estimate double", "se_boot double", "ci_low double", "ci_high double", "reps int"])
+    return bl.groupBy(*by).applyInPandas(run, schema)
