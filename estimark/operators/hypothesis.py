@@ -321,7 +321,7 @@ def block_bootstrap_diff(df: DataFrame, by: Sequence[str], unit_key: Sequence[st
         F.count(F.lit(1)).alias("__n"), F.sum(F.col(y).cast("double")).alias("__s"))
     by = list(by)
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         rng = np.random.default_rng([seed, zlib.crc32("\x1f".join(map(str, key)).encode())])
         means, est = [], []
         for arm in (1, 0):

@@ -10,15 +10,13 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estimark.functions import dist, tails
-from estimark.functions.columns import poisson1, uniform
 from estimark.operators import hypothesis as H
-from estimark.plans.units import load_units, units_only
+from estimark.plans.units import UNITS_SQL, load_units, units_only
 
 GROUP = ["experiment", "variant"]
 METRICS = ("value", "converted")
@@ -285,3 +283,69 @@ def experiment_cuped_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ("experiment string, variant string, estimate double, std_error double, "
               "unadjusted_diff double, variance_reduction double, n_units bigint")
     return spark.createDataFrame(out, schema)
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return.
+# Each statement runs over the raw tables registered as views by their names.
+
+COHEN_D_SQL = UNITS_SQL + """,
+pairs AS (
+  SELECT u.experiment, v.variant, 1 AS t, u.value, u.converted FROM units u
+    JOIN (SELECT DISTINCT experiment, variant FROM units WHERE variant <> 'control') v
+      ON u.experiment = v.experiment AND u.variant = v.variant
+  UNION ALL
+  SELECT u.experiment, v.variant, 0 AS t, u.value, u.converted FROM units u
+    JOIN (SELECT DISTINCT experiment, variant FROM units WHERE variant <> 'control') v
+      ON u.experiment = v.experiment AND u.variant = 'control'),
+long AS (
+  SELECT experiment, variant, t, 'value' AS metric, CAST(value AS DOUBLE) AS y FROM pairs
+  UNION ALL
+  SELECT experiment, variant, t, 'converted', CAST(converted AS DOUBLE) FROM pairs),
+m AS (
+  SELECT experiment, variant, metric,
+         count(y) FILTER (WHERE t = 1) AS n1, avg(y) FILTER (WHERE t = 1) AS m1, var_samp(y) FILTER (WHERE t = 1) AS v1,
+         count(y) FILTER (WHERE t = 0) AS n0, avg(y) FILTER (WHERE t = 0) AS m0, var_samp(y) FILTER (WHERE t = 0) AS v0
+  FROM long GROUP BY ALL),
+p AS (SELECT *, sqrt(((n1 - 1) * v1 + (n0 - 1) * v0) / (n1 + n0 - 2)) AS pooled_sd FROM m)
+SELECT experiment, variant, metric, pooled_sd,
+       CASE WHEN pooled_sd > 0 THEN (m1 - m0) / pooled_sd END AS cohen_d
+FROM p
+"""
+
+LOGNORMAL_ATE_SQL = UNITS_SQL + """,
+arm AS (
+  SELECT experiment, variant, count(*) AS n, avg(ln(value)) AS mu, var_pop(ln(value)) AS s2
+  FROM units WHERE value > 0 GROUP BY ALL),
+mm AS (SELECT *, exp(mu + s2 / 2) AS m FROM arm),
+vv AS (SELECT *, m * m * (s2 / n + s2 * s2 / (2 * n)) AS vm FROM mm)
+SELECT v.experiment, v.variant, v.m AS mean_variant, c.m AS mean_control, v.m - c.m AS estimate,
+       sqrt(v.vm + c.vm) AS std_error, v.n AS n_variant, c.n AS n_control
+FROM vv v JOIN vv c ON v.experiment = c.experiment AND c.variant = 'control'
+WHERE v.variant <> 'control'
+"""
+
+MINIMUM_DETECTABLE_EFFECT_SQL = UNITS_SQL + """,
+s AS (
+  SELECT experiment, count(*) AS n, avg(CASE WHEN variant <> 'control' THEN 1.0 ELSE 0.0 END) AS p,
+         coalesce(corr(value, pre_value) * corr(value, pre_value), 0.0) AS r2, stddev_samp(value) AS sd
+  FROM units WHERE value IS NOT NULL GROUP BY experiment)
+SELECT experiment, n, p, r2, sd,
+       (1.959963984540054 + 0.8416212335729143) * sqrt((1 - r2) / (p * (1 - p) * n)) AS mde_std,
+       (1.959963984540054 + 0.8416212335729143) * sqrt((1 - r2) / (p * (1 - p) * n)) * sd AS mde
+FROM s
+"""
+
+METRIC_DESCRIBE_SQL = UNITS_SQL + """,
+u AS (SELECT * FROM units WHERE value IS NOT NULL),
+m AS (SELECT experiment, variant, avg(value) AS mean FROM u GROUP BY ALL),
+c AS (
+  SELECT u.experiment, u.variant, count(*) AS n, avg(u.value) AS mean, stddev_samp(u.value) AS sd,
+         min(u.value) AS min, quantile_cont(u.value, 0.25) AS q1, quantile_cont(u.value, 0.5) AS median,
+         quantile_cont(u.value, 0.75) AS q3, max(u.value) AS max,
+         avg(power(u.value - m.mean, 2)) AS m2, avg(power(u.value - m.mean, 3)) AS m3,
+         avg(power(u.value - m.mean, 4)) AS m4
+  FROM u JOIN m USING (experiment, variant) GROUP BY ALL)
+SELECT experiment, variant, n, mean, sd, min, q1, median, q3, max, sd / sqrt(n) AS sem,
+       m3 / power(m2, 1.5) AS skew, m4 / (m2 * m2) - 3 AS kurtosis
+FROM c
+"""

@@ -58,3 +58,16 @@ def load_units(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def units_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_units(spark, data_dir)[0]
+
+
+# Reference SQL (DuckDB dialect) for the user-level units, used by the SQL
+# statements that check the experiment jobs.
+UNITS_SQL = """
+WITH ex AS (SELECT DISTINCT * FROM ab_exposures),
+agg AS (
+  SELECT experiment, user_id, count(DISTINCT variant) AS nv, min(variant) AS variant,
+         sum(value) AS value, max(converted) AS converted, max(engaged) AS engaged,
+         max(pre_value) AS pre_value, min(lower(trim(segment))) AS segment
+  FROM ex GROUP BY experiment, user_id),
+units AS (SELECT * FROM agg WHERE nv = 1)
+"""
