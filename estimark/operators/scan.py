@@ -74,6 +74,13 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """Quantiles by linear interpolation between order statistics at ``p (n - 1)``.
 
     Result: group columns, ``p``, ``q``.  Rows with a null value are ignored.
+
+    Values collapse to (group, distinct value, count) and are ranked inside
+    order-preserving buckets of their group (a window per bucket, never per
+    group).  Bucket totals form a small table whose running sum gives each
+    bucket's offset, so every distinct value learns its global rank range;
+    the few values covering the needed ranks are then picked by a join with
+    the (groups x probabilities) position table.
     """
     g = list(group_cols)
     data = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("__v"))
@@ -81,22 +88,29 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     if drop_key:
         data = data.withColumn("__grp", F.lit(0))
         g = ["__grp"]
-    vc = value_counts(data, g, "__v")
-    ps = prefix_sums(vc, g, "__v", ["n"])
-    sizes = vc.groupBy(*g).agg(F.sum("n").alias("__n"))
-    pos = sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    # positions needed per group: floor and ceil of p (n - 1)
-    pos = pos.withColumn("__pos", F.col("p") * (F.col("__n") - 1)) \
+    vc = value_counts(data, g, "__v").withColumn("__bk", order_bucket(F.col("__v")))
+    wv = Window.partitionBy(*g, "__bk").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = vc.withColumn("__vb", F.coalesce(F.sum("n").over(wv), F.lit(0)))
+    bk = ranked.groupBy(*g, "__bk").agg(F.sum("n").alias("__bn"))
+    wcum = Window.partitionBy(*g).orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
+    bk = bk.select(*g, "__bk", F.coalesce(F.sum("__bn").over(wcum), F.lit(0)).alias("__before"),
+                   F.sum("__bn").over(Window.partitionBy(*g)).alias("__n"))
+    pos = bk.select(*g, "__n").distinct() \
+        .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs]))) \
+        .withColumn("__pos", F.col("p") * (F.col("__n") - 1)) \
         .withColumn("__lo", F.floor("__pos").cast("long")) \
         .withColumn("__hi", F.ceil("__pos").cast("long"))
-    need = pos.select(*g, F.explode(F.array_distinct(F.array("__lo", "__hi"))).alias("__j")).distinct()
-    # a value covers 0-based ranks [before_n, before_n + n - 1]; only a few positions per group are needed
-    hits = ps.join(need, g, "inner") \
-        .where((F.col("__j") >= F.col("before_n")) & (F.col("__j") < F.col("before_n") + F.col("n"))) \
-        .select(*g, "__j", F.col("__v").alias("__vj"))
-    lo = hits.select(*g, F.col("__j").alias("__lo"), F.col("__vj").alias("__vlo"))
-    hi = hits.select(*g, F.col("__j").alias("__hi"), F.col("__vj").alias("__vhi"))
-    out = pos.join(lo, g + ["__lo"]).join(hi, g + ["__hi"])
+    start = F.col("__before") + F.col("__vb")
+    located = ranked.join(bk, g + ["__bk"]).select(*g, "__v", start.alias("__r0"),
+                                                  (start + F.col("n")).alias("__r1"))
+    covers = located.join(pos.drop("__n"), g).where(
+        ((F.col("__lo") >= F.col("__r0")) & (F.col("__lo") < F.col("__r1"))) |
+        ((F.col("__hi") >= F.col("__r0")) & (F.col("__hi") < F.col("__r1"))))
+    lo_hit = (F.col("__lo") >= F.col("__r0")) & (F.col("__lo") < F.col("__r1"))
+    hi_hit = (F.col("__hi") >= F.col("__r0")) & (F.col("__hi") < F.col("__r1"))
+    out = covers.groupBy(*g, "p").agg(
+        F.first("__pos").alias("__pos"), F.first("__lo").alias("__lo"),
+        F.max(F.when(lo_hit, F.col("__v"))).alias("__vlo"), F.max(F.when(hi_hit, F.col("__v"))).alias("__vhi"))
     keep = [] if drop_key else g
     return out.select(*keep, "p", (F.col("__vlo") + (F.col("__pos") - F.col("__lo")) *
                                   (F.col("__vhi") - F.col("__vlo"))).alias("q"))
