@@ -306,8 +306,8 @@ def program_quantile_effects(spark: SparkSession, data_dir: str, taus=QUANTILE_T
     tot = vals.groupBy("treat").agg(F.sum("w").alias("tw"))
     cum = prefix_sums(vals, ["treat"], "re78", ["w"]).join(tot, "treat") \
         .withColumn("cw", (F.col("before_w") + F.col("w")) / F.col("tw"))
-    grid = spark.createDataFrame([(float(t),) for t in taus], "tau double")
-    q = cum.crossJoin(F.broadcast(grid)).where(F.col("cw") >= F.col("tau") - 1e-12) \
+    q = cum.withColumn("tau", F.explode(F.array(*[F.lit(float(t)) for t in taus]))) \
+        .where(F.col("cw") >= F.col("tau") - 1e-12) \
         .groupBy("treat", "tau").agg(F.min("re78").alias("q"))
     t1 = q.where("treat = 1").select("tau", F.col("q").alias("q_treated"))
     t0 = q.where("treat = 0").select("tau", F.col("q").alias("q_control"))
