@@ -347,13 +347,13 @@ def batch_sum(df: DataFrame, cols: Sequence[str], fn) -> np.ndarray:
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = pdf[cols].to_numpy(dtype="float64")
+            x = pdf.to_numpy(dtype="float64")
             x = x[~np.isnan(x).any(axis=1)]
             if len(x) == 0:
                 continue
             yield pd.DataFrame({"__s": [np.asarray(fn(x), dtype="float64").tolist()]})
 
-    parts = df.select(*[F.col(f"`{c}`").cast("double") for c in cols]) \
+    parts = df.select(*[F.col(f"`{c}`").cast("double").alias(f"__c{i}") for i, c in enumerate(cols)]) \
         .mapInPandas(run, "__s array<double>").collect()
     total = None
     for r in parts:
