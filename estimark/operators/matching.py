@@ -5,7 +5,8 @@ control at or below the treated score and the first control at or above it.
 A window over one global ordering would put every row in a single task, so
 the scan is split into score buckets with roughly equal row counts
 (approximate quantile edges, then MLlib's ``Bucketizer``).  Inside a bucket
-a window carries the last (first) control forward (backward); a small
+running windows carry the last control at or below (and, scanning
+downwards, at or above) each row; a small
 per-bucket table carries candidates across bucket boundaries.  Work per
 task is one bucket, and the only driver-side state is the bucket edges.
 """
@@ -58,12 +59,14 @@ def nearest_match(df: DataFrame, id_col: str, treat: str, score: str, caliper: f
     # below: highest score <= treated score, lowest id among equal scores (controls sort before treated)
     w_below = Window.partitionBy("__bucket").orderBy(F.col("__s"), F.col("__t"), F.col("__id").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # above: lowest score >= treated score, lowest id among equal scores (treated sort before controls)
-    w_above = Window.partitionBy("__bucket").orderBy(F.col("__s"), F.col("__t").desc(), F.col("__id")) \
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # above: lowest score >= treated score, lowest id among equal scores; scanned in descending
+    # order as a running frame (a frame that runs to the end of the partition would be
+    # recomputed for every row)
+    w_above = Window.partitionBy("__bucket").orderBy(F.col("__s").desc(), F.col("__t"), F.col("__id").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = b.withColumn("__ctrl", ctrl) \
         .withColumn("__below", F.last("__ctrl", ignorenulls=True).over(w_below)) \
-        .withColumn("__above", F.first("__ctrl", ignorenulls=True).over(w_above))
+        .withColumn("__above", F.last("__ctrl", ignorenulls=True).over(w_above))
     # candidates that lie in other buckets: per bucket, its extreme controls
     ends = b.where(F.col("__t") == 0).groupBy("__bucket").agg(
         F.max_by(F.struct(F.col("__s").alias("s"), F.col("__id").alias("id"), *[F.col(c).alias(c) for c in extra]),
@@ -72,10 +75,10 @@ def nearest_match(df: DataFrame, id_col: str, treat: str, score: str, caliper: f
                  F.struct(F.col("__s"), F.col("__id"))).alias("__lo"))
     buckets = b.select("__bucket").distinct().join(ends, "__bucket", "left")
     wb_prev = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    wb_next = Window.orderBy("__bucket").rowsBetween(1, Window.unboundedFollowing)
+    wb_next = Window.orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.select("__bucket",
                            F.last("__hi", ignorenulls=True).over(wb_prev).alias("__prev_hi"),
-                           F.first("__lo", ignorenulls=True).over(wb_next).alias("__next_lo"))
+                           F.last("__lo", ignorenulls=True).over(wb_next).alias("__next_lo"))
     treated = scanned.where(F.col("__t") == 1).join(carry, "__bucket", "left")
     below = F.coalesce(F.col("__below"), F.col("__prev_hi"))
     above = F.coalesce(F.col("__above"), F.col("__next_lo"))

@@ -150,9 +150,12 @@ def word_tokens(text: Column) -> Column:
 
 def _ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     m = messages(spark, data_dir).where(F.col("text").isNotNull()).select("msg_id", word_tokens(F.col("text")).alias("tk"))
-    bigrams = F.transform(F.sequence(F.lit(0), F.size("tk") - 2),
-                          lambda i: F.concat(F.element_at("tk", i + 1), F.lit(" "), F.element_at("tk", i + 2)))
-    bigrams = F.when(F.size("tk") >= 2, bigrams).otherwise(F.array().cast("array<string>"))
+    # adjacent pairs by zipping the token list with itself shifted by one; each side reads the
+    # token array once, so the tokenizer is not re-run per pair after projections are merged
+    n = F.size("tk")
+    bigrams = F.when(n >= 2, F.zip_with(F.slice("tk", 1, n - 1), F.slice("tk", 2, n - 1),
+                                        lambda a, b: F.concat(a, F.lit(" "), b))) \
+        .otherwise(F.array().cast("array<string>"))
     return m.select("msg_id", F.concat("tk", bigrams).alias("terms"), "tk")
 
 
