@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from estimark.functions import dist, tails
 from estimark.operators import hypothesis as H
+from estimark.operators.scan import exact_quantiles
 from estimark.plans.units import UNITS_SQL, load_units, units_only
 
 GROUP = ["experiment", "variant"]
@@ -349,3 +350,48 @@ SELECT experiment, variant, n, mean, sd, min, q1, median, q3, max, sd / sqrt(n)
        m3 / power(m2, 1.5) AS skew, m4 / (m2 * m2) - 3 AS kurtosis
 FROM c
 """
+
+
+def cauchy_location_mle(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
+    """Cauchy maximum-likelihood location of the per-user spend change, per experiment.
+
+    The scale is fixed at half the interquartile range of the change; Newton
+    steps on the location start at the median.  Each step is one grouped
+    aggregation of the score and its derivative.  Errors: 1/sqrt(J) from the
+    observed information J and the sandwich sqrt(sum score^2)/J.
+    """
+    units = units_only(spark, data_dir).where(F.col("value").isNotNull() & F.col("pre_value").isNotNull()) \
+        .select("experiment", (F.col("value") - F.col("pre_value")).alias("d")).cache()
+    q = exact_quantiles(units, ["experiment"], "d", [0.25, 0.5, 0.75]).collect()
+    qs: dict = {}
+    for r in q:
+        qs.setdefault(r["experiment"], {})[r["p"]] = r["q"]
+    state = {e: (v[0.5], max((v[0.75] - v[0.25]) / 2, 1e-12)) for e, v in qs.items()}
+    for _ in range(max_iter):
+        tab = spark.createDataFrame([(e, float(m), float(g)) for e, (m, g) in state.items()],
+                                    "experiment string, m double, g double")
+        u = units.join(F.broadcast(tab), "experiment").withColumn("u", F.col("d") - F.col("m"))
+        den = F.col("g") * F.col("g") + F.col("u") * F.col("u")
+        s = u.groupBy("experiment").agg(F.sum(2 * F.col("u") / den).alias("score"),
+                                        F.sum(2 * (F.col("g") ** 2 - F.col("u") ** 2) / (den * den)).alias("info"),
+                                        F.sum((2 * F.col("u") / den) ** 2).alias("s2"),
+                                        F.count(F.lit(1)).alias("n")).collect()
+        moved = 0.0
+        res = {}
+        for r in s:
+            m, g = state[r["experiment"]]
+            step = r["score"] / r["info"] if r["info"] > 0 else 0.0
+            state[r["experiment"]] = (m + step, g)
+            moved = max(moved, abs(step) / (abs(m) + g))
+            res[r["experiment"]] = r
+        if moved < 1e-12:
+            break
+    units.unpersist()
+    rows = []
+    for e, r in res.items():
+        m, g = state[e]
+        info = r["info"]
+        rows.append((e, float(m), float(g), 1 / math.sqrt(info) if info > 0 else None,
+                     math.sqrt(r["s2"]) / info if info > 0 else None, int(r["n"])))
+    return spark.createDataFrame(rows, "experiment string, location double, scale double, se_information double, "
+                                       "se_sandwich double, n bigint")

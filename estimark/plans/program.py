@@ -125,7 +125,7 @@ def program_matching_att(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(float(caliper)).alias("caliper"))
 
 
-def matching_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def program_matching_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised differences of covariates before and after matching (side table of the matching job)."""
     p = propensity_frame(spark, data_dir)
     sd = p.agg(F.stddev_samp("logit_e")).first()[0]

@@ -225,3 +225,44 @@ def message_class_rebalance(spark: SparkSession, data_dir: str, seed: int = 5) -
         ham = ham.limit(0)
     out = m.where(F.col("label") != "ham").unionByName(ham.drop("__u"))
     return out.select("msg_id", "label", F.element_at(weights, F.col("label")).alias("weight"))
+
+
+def _question_words(c: Column) -> Column:
+    stripped = F.regexp_replace(F.lower(F.coalesce(c, F.lit(""))), r"[^\p{L}\p{Nd}\s]", " ")
+    return _split_ws(stripped)
+
+
+def duplicate_question_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-overlap and length features of question pairs for duplicate detection."""
+    q = read_table(spark, data_dir, "question_pairs")
+    t = q.select("pair_id", "is_duplicate", _question_words(F.col("question1")).alias("w1"),
+                 _question_words(F.col("question2")).alias("w2"),
+                 F.length(F.trim(F.coalesce("question1", F.lit("")))).alias("l1"),
+                 F.length(F.trim(F.coalesce("question2", F.lit("")))).alias("l2"))
+    a, b = F.array_distinct("w1"), F.array_distinct("w2")
+    common = F.size(F.array_intersect(a, b))
+    total = F.size(a) + F.size(b)
+    union = F.size(F.array_union(a, b))
+    first_eq = (F.size("w1") > 0) & (F.size("w2") > 0) & (F.element_at("w1", 1) == F.element_at("w2", 1))
+    last_eq = (F.size("w1") > 0) & (F.size("w2") > 0) & (F.element_at("w1", -1) == F.element_at("w2", -1))
+    return t.select(
+        "pair_id", common.cast("int").alias("common_words"), total.cast("int").alias("total_words"),
+        F.when(total > 0, 2 * common / total).otherwise(0.0).alias("shared_ratio"),
+        F.when(union > 0, common / union).otherwise(0.0).alias("jaccard"),
+        ((F.col("l1") - F.col("l2")) * (F.col("l1") - F.col("l2"))).cast("long").alias("char_diff_sq"),
+        ((F.size("w1") - F.size("w2")) * (F.size("w1") - F.size("w2"))).cast("long").alias("word_diff_sq"),
+        F.coalesce(first_eq, F.lit(False)).alias("same_first"), F.coalesce(last_eq, F.lit(False)).alias("same_last"),
+        F.col("is_duplicate").cast("int").alias("is_duplicate"))
+
+
+def context_pairs(spark: SparkSession, data_dir: str, window: int = 2, pad: str = "<pad>") -> DataFrame:
+    """Context words within two positions of each centre word, right-padded to a fixed width."""
+    t = tokens_frame(spark, data_dir)
+    ex = t.select("msg_id", "tokens", F.posexplode("tokens").alias("position", "centre"))
+    n = F.size("tokens")
+    offsets = [o for o in range(-window, window + 1) if o != 0]
+    picks = F.array(*[F.when((F.col("position") + o >= 0) & (F.col("position") + o < n),
+                             F.element_at("tokens", F.col("position") + o + 1)) for o in offsets])
+    ctx = F.filter(picks, lambda x: x.isNotNull())
+    padded = F.concat(ctx, F.array_repeat(F.lit(pad), F.lit(len(offsets)) - F.size(ctx)))
+    return ex.select("msg_id", F.col("position").cast("int").alias("position"), "centre", padded.alias("context"))
