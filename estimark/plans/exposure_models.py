@@ -294,3 +294,49 @@ SELECT c.column_name, sum(c.c) AS n_rows, coalesce(sum(c.c) FILTER (WHERE c.v IS
             THEN any_value(t.top_count) END AS top_count
 FROM cnt c LEFT JOIN top t USING (column_name) GROUP BY c.column_name
 """
+
+
+DML_X = ["intercept", "pre_value", "segment_ios", "segment_web"]
+
+
+def encouragement_iv_double_ml(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-fitted IV effect of engagement on spend with least-squares nuisance learners.
+
+    Per experiment, one grouped pass collects cross-products by fold; each
+    fold's out-of-fold coefficients are the totals minus that fold, so the
+    learners for every fold come from one aggregation.  Residualised y, d and z
+    then give the ratio estimate and its influence-function error.
+    """
+    u = units_only(spark, data_dir).where(F.col("value").isNotNull() & F.col("pre_value").isNotNull())
+    d = u.select("experiment", (F.col("user_id") % folds).cast("int").alias("fold"), F.lit(1.0).alias("intercept"),
+                 "pre_value", F.when(F.col("segment") == "ios", 1.0).otherwise(0.0).alias("segment_ios"),
+                 F.when(F.col("segment") == "web", 1.0).otherwise(0.0).alias("segment_web"),
+                 F.col("value").alias("y"), F.col("engaged").cast("double").alias("d"),
+                 F.when(F.col("variant") != "control", 1.0).otherwise(0.0).alias("z"))
+    names = DML_X + ["y", "d", "z"]
+    grams = L.collect_cross_products(d, names, ["experiment", "fold"])
+    k = len(DML_X)
+    totals: dict = {}
+    for (e, f), (_, _, g) in grams.items():
+        totals[e] = totals.get(e, 0) + g
+    rows = []
+    for (e, f), (_, _, g) in grams.items():
+        rest = totals[e] - g
+        inv, _ = L.safe_inverse(rest[:k, :k])
+        coefs = [inv @ rest[:k, k + j] for j in range(3)]
+        rows.append((e, int(f), *[float(v) for c in coefs for v in c]))
+    cols = [f"{t}_{i}" for t in ("by", "bd", "bz") for i in range(k)]
+    tab = spark.createDataFrame(rows, "experiment string, fold int, " + ", ".join(f"{c} double" for c in cols))
+    j = d.join(F.broadcast(tab), ["experiment", "fold"])
+
+    def res(var, pre):
+        return F.col(var) - sum((F.col(f"{pre}_{i}") * F.col(x) for i, x in enumerate(DML_X)), F.lit(0.0))
+    r = j.select("experiment", res("y", "by").alias("ry"), res("d", "bd").alias("rd"), res("z", "bz").alias("rz"))
+    s = r.groupBy("experiment").agg(F.sum(F.col("rz") * F.col("ry")).alias("zy"),
+                                    F.sum(F.col("rz") * F.col("rd")).alias("zd"), F.count(F.lit(1)).alias("n"))
+    theta = F.col("zy") / F.col("zd")
+    psi = r.join(s, "experiment").select("experiment", (F.col("rz") * (F.col("ry") - theta * F.col("rd"))).alias("psi"))
+    v = psi.groupBy("experiment").agg(F.sum(F.col("psi") * F.col("psi")).alias("pp"))
+    return s.join(v, "experiment").select("experiment", theta.alias("estimate"),
+                                          (F.sqrt("pp") / F.abs(F.col("zd"))).alias("std_error"),
+                                          F.col("n").cast("long").alias("n_users"))
