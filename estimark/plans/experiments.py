@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -395,3 +397,79 @@ def cauchy_location_mle(spark: SparkSession, data_dir: str, max_iter: int = 100)
                      math.sqrt(r["s2"]) / info if info > 0 else None, int(r["n"])))
     return spark.createDataFrame(rows, "experiment string, location double, scale double, se_information double, "
                                        "se_sandwich double, n bigint")
+
+
+def _block_sums(lo, hi, n):
+    """Sums of m_i and m_i^2 for ranks lo..hi, m_i = inverse normal of (i - 3/8)/(n + 1/4).
+
+    Small blocks are summed term by term; a long block of tied values uses the
+    integral of the inverse normal (and of its square) over the block's
+    probability range, which is what the terms sample.
+    """
+    if hi - lo < 5000:
+        i = np.arange(lo, hi + 1, dtype="float64")
+        m = np.array([dist.norm_ppf(p) for p in (i - 0.375) / (n + 0.25)])
+        return float(m.sum()), float((m * m).sum())
+    p1, p2 = (lo - 0.875) / (n + 0.25), (hi + 0.125) / (n + 0.25)
+    z1, z2 = dist.norm_ppf(p1), dist.norm_ppf(p2)
+    s1 = (n + 0.25) * (dist.norm_pdf(z1) - dist.norm_pdf(z2))
+    s2 = (n + 0.25) * ((p2 - z2 * dist.norm_pdf(z2)) - (p1 - z1 * dist.norm_pdf(z1)))
+    return float(s1), float(s2)
+
+
+def metric_normality_shapiro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk W of unit spend per experiment and variant (Royston's weights).
+
+    Ranks come from the bucketed mid-rank scan; each distinct value carries the
+    sum of the weights of the ranks it occupies, so the weighted order-statistic
+    sum is one grouped aggregation.  The p-value uses Royston's normalising
+    transformation for 12 <= n <= 5000 and is null outside that range.
+    """
+    from estimark.operators.scan import midranks
+    import pandas as pd
+    units = units_only(spark, data_dir).where(F.col("value").isNotNull())
+    r = midranks(units, GROUP, "value")
+    sizes = r.groupBy(*GROUP).agg(F.sum("n").alias("group_size"))
+    blocks = r.join(sizes, GROUP).select(*GROUP, "value", "n", "before_n", "group_size")
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        n_tot = int(pdf["group_size"].iloc[0])
+        pdf = pdf.sort_values("value")
+        los = (pdf["before_n"] + 1).astype(int).to_numpy()
+        his = (pdf["before_n"] + pdf["n"]).astype(int).to_numpy()
+        vals = pdf["value"].to_numpy(dtype="float64")
+        cnt = pdf["n"].to_numpy(dtype="float64")
+        sums = [_block_sums(lo, hi, n_tot) for lo, hi in zip(los, his)]
+        ms = np.array([s[0] for s in sums])
+        mm = float(sum(s[1] for s in sums))
+        key = {c: pdf[c].iloc[0] for c in GROUP}
+        if n_tot < 3:
+            return pd.DataFrame([{**key, "n": n_tot, "w_stat": None, "p_value": None}])
+        m_n = dist.norm_ppf((n_tot - 0.375) / (n_tot + 0.25))
+        m_n1 = dist.norm_ppf((n_tot - 1 - 0.375) / (n_tot + 0.25))
+        u = 1 / math.sqrt(n_tot)
+        a_n = m_n / math.sqrt(mm) + 0.221157 * u - 0.147981 * u ** 2 - 2.071190 * u ** 3 + 4.434685 * u ** 4 \
+            - 2.706056 * u ** 5
+        a_n1 = m_n1 / math.sqrt(mm) + 0.042981 * u - 0.293762 * u ** 2 - 1.752461 * u ** 3 + 5.682633 * u ** 4 \
+            - 3.582633 * u ** 5
+        phi = (mm - 2 * m_n ** 2 - 2 * m_n1 ** 2) / (1 - 2 * a_n ** 2 - 2 * a_n1 ** 2)
+        # weights by rank: ends fixed, the rest m_i / sqrt(phi); correct the blocks holding ranks 1, 2, n-1, n
+        total = float((vals * ms).sum()) / math.sqrt(phi)
+        ends = {1: -a_n, 2: -a_n1, n_tot - 1: a_n1, n_tot: a_n}
+        for rank, a in ends.items():
+            j = int(np.searchsorted(his, rank))
+            m_r = dist.norm_ppf((rank - 0.375) / (n_tot + 0.25))
+            total += vals[j] * (a - m_r / math.sqrt(phi))
+        mean = float((vals * cnt).sum() / n_tot)
+        ss = float((cnt * (vals - mean) ** 2).sum())
+        w = total * total / ss if ss > 0 else None
+        p = None
+        if w is not None and 12 <= n_tot <= 5000 and w < 1:
+            ln = math.log(n_tot)
+            mu = 0.0038915 * ln ** 3 - 0.083751 * ln ** 2 - 0.31082 * ln - 1.5861
+            sig = math.exp(0.0030302 * ln ** 2 - 0.082676 * ln - 0.4803)
+            p = dist.norm_sf((math.log(1 - w) - mu) / sig)
+        return pd.DataFrame([{**key, "n": n_tot, "w_stat": w, "p_value": p}])
+
+    return blocks.groupBy(*GROUP).applyInPandas(
+        per_group, "experiment string, variant string, n bigint, w_stat double, p_value double")

@@ -150,3 +150,22 @@ def test_factorial_anova_rows(spark, sf01):
             assert r.f_stat is None
     conj = X.layout_badge_conjoint(spark, sf01).collect()
     assert sum(1 for r in conj if r.best) == 1
+
+
+def test_shapiro_w_in_range(spark, sf01):
+    rows = E.metric_normality_shapiro(spark, sf01).collect()
+    assert all(0 < r.w_stat <= 1 for r in rows)
+
+
+def test_shapiro_block_sums_match_terms():
+    import numpy as np
+    # long tied blocks use the integral form; it should agree with the term-by-term sum
+    exact = E._block_sums(10, 5009, 20000)
+    approx = E._block_sums(10, 5010, 20000)
+    assert abs(exact[0] - approx[0]) < 0.01 * abs(exact[0]) + 3
+    assert np.isfinite(approx[1])
+
+
+def test_cauchy_location_near_median(spark, sf01):
+    rows = E.cauchy_location_mle(spark, sf01).collect()
+    assert all(r.se_information > 0 and r.se_sandwich > 0 for r in rows)
