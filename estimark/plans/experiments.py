@@ -473,3 +473,62 @@ def metric_normality_shapiro(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return blocks.groupBy(*GROUP).applyInPandas(
         per_group, "experiment string, variant string, n bigint, w_stat double, p_value double")
+
+
+def aa_estimator_calibration(spark: SparkSession, data_dir: str, reps: int = 200, blocks: int = 4096,
+                             seed: int = 31) -> DataFrame:
+    """Bias, variance and 95% coverage of effect estimators over placebo re-randomisations of real users.
+
+    Units of each experiment are spread over hash blocks and reduced to block
+    sums of spend and pre-period spend (one grouped pass).  Each replicate
+    assigns blocks to a placebo arm by a seeded draw, so a replicate costs
+    ``blocks`` operations whatever the number of users; blocks are random
+    partitions of the users, so block assignment reproduces the unit-level
+    randomisation distribution of the mean difference.  The true effect is
+    zero, so the mean estimate is the bias.  Estimators: difference in means
+    and the pre-period (CUPED) adjustment with the pooled slope.
+    """
+    import zlib
+
+    import pandas as pd
+    units = units_only(spark, data_dir).where(F.col("value").isNotNull() & F.col("pre_value").isNotNull())
+    bid = (F.abs(F.xxhash64("user_id", F.lit(f"aa{seed}"))) % blocks).cast("int")
+    y, x = F.col("value"), F.col("pre_value")
+    bs = units.groupBy("experiment", bid.alias("b")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
+        F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        exp = pdf["experiment"].iloc[0]
+        rng = np.random.default_rng([seed, zlib.crc32(exp.encode())])
+        v = {c: pdf[c].to_numpy(dtype="float64") for c in ("n", "sy", "syy", "sx", "sxx", "sxy")}
+        n = v["n"].sum()
+        xbar, ybar = v["sx"].sum() / n, v["sy"].sum() / n
+        theta = (v["sxy"].sum() - n * xbar * ybar) / (v["sxx"].sum() - n * xbar * xbar)
+        # adjusted outcome y - theta (x - xbar): its block sums and sums of squares
+        sa = v["sy"] - theta * (v["sx"] - v["n"] * xbar)
+        saa = (v["syy"] - 2 * theta * (v["sxy"] - xbar * v["sy"])
+               + theta ** 2 * (v["sxx"] - 2 * xbar * v["sx"] + v["n"] * xbar * xbar))
+        assign = rng.random((reps, len(v["n"]))) < 0.5
+        out = []
+        for name, s1, s2 in (("difference_in_means", v["sy"], v["syy"]), ("cuped", sa, saa)):
+            n1 = assign @ v["n"]
+            n0 = n - n1
+            t1, t0 = assign @ s1, s1.sum() - assign @ s1
+            q1, q0 = assign @ s2, s2.sum() - assign @ s2
+            m1, m0 = t1 / n1, t0 / n0
+            var1 = (q1 - n1 * m1 * m1) / (n1 - 1)
+            var0 = (q0 - n0 * m0 * m0) / (n0 - 1)
+            est = m1 - m0
+            se = np.sqrt(var1 / n1 + var0 / n0)
+            cover = np.abs(est) <= 1.959963984540054 * se
+            out.append((exp, name, reps, float(est.mean()), float(est.var(ddof=1)), float(cover.mean()),
+                        float(se.mean())))
+        base = out[0][4]
+        return pd.DataFrame([(*o, 1 - o[4] / base if base > 0 else None) for o in out],
+                            columns=["experiment", "estimator", "reps", "bias", "variance", "coverage", "mean_se",
+                                     "variance_reduction"])
+
+    return bs.groupBy("experiment").applyInPandas(
+        run, "experiment string, estimator string, reps int, bias double, variance double, coverage double, "
+             "mean_se double, variance_reduction double")

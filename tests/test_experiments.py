@@ -169,3 +169,10 @@ def test_shapiro_block_sums_match_terms():
 def test_cauchy_location_near_median(spark, sf01):
     rows = E.cauchy_location_mle(spark, sf01).collect()
     assert all(r.se_information > 0 and r.se_sandwich > 0 for r in rows)
+
+
+def test_aa_calibration_coverage(spark, sf01):
+    rows = E.aa_estimator_calibration(spark, sf01).collect()
+    for r in rows:
+        assert 0.85 <= r.coverage <= 1.0
+        assert abs(r.bias) < 4 * (r.variance / r.reps) ** 0.5 + 1e-9
