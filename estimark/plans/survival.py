@@ -306,3 +306,23 @@ def churn_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     p = 1 / (1 + F.exp(-z))
     return a.select("account_id", p.alias("p_churn")).withColumn(
         "predicted", (F.col("p_churn") >= 0.5).cast("int"))
+
+
+# Reference SQL (DuckDB dialect) for the classification report of the low-engagement rule.
+CLASSIFICATION_REPORT_SQL = """
+WITH a AS (SELECT CAST(churned AS INTEGER) AS y, CAST(score < 40 AS INTEGER) AS p
+           FROM churn_accounts WHERE tenure_days >= 0 AND score IS NOT NULL),
+c AS (SELECT sum(CASE WHEN y = 1 AND p = 1 THEN 1 ELSE 0 END) AS c11, sum(CASE WHEN y = 0 AND p = 1 THEN 1 ELSE 0 END) AS c01,
+             sum(CASE WHEN y = 1 AND p = 0 THEN 1 ELSE 0 END) AS c10, sum(CASE WHEN y = 0 AND p = 0 THEN 1 ELSE 0 END) AS c00
+      FROM a),
+k AS (SELECT *, c11::DOUBLE / (c11 + c10) AS tpr, c00::DOUBLE / (c00 + c01) AS tnr,
+             (c00 + c11)::DOUBLE / (c00 + c01 + c10 + c11) AS acc FROM c),
+r AS (SELECT 1 AS class, c11 AS tp, c01 AS fp, c10 AS fn, * FROM k
+      UNION ALL SELECT 0, c00, c10, c01, * FROM k)
+SELECT class, tp, fp, fn, tp + fn AS support,
+       CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall,
+       CASE WHEN tp > 0 THEN 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+       acc AS accuracy, sqrt(tpr * tnr) AS g_mean, (1 + 0.1 * (tpr - tnr)) * tpr * tnr AS iba
+FROM r
+"""

@@ -266,3 +266,13 @@ def context_pairs(spark: SparkSession, data_dir: str, window: int = 2, pad: str
     ctx = F.filter(picks, lambda x: x.isNotNull())
     padded = F.concat(ctx, F.array_repeat(F.lit(pad), F.lit(len(offsets)) - F.size(ctx)))
     return ex.select("msg_id", F.col("position").cast("int").alias("position"), "centre", padded.alias("context"))
+
+
+# Reference SQL (DuckDB dialect) for the chronological split.
+CHRONOLOGICAL_SPLIT_SQL = """
+WITH m AS (SELECT msg_id, sent_at FROM messages WHERE label IS NOT NULL),
+r AS (SELECT msg_id, row_number() OVER (ORDER BY sent_at, msg_id) AS pos, count(*) OVER () AS n FROM m)
+SELECT msg_id, CASE WHEN pos <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split,
+       CAST(floor(5.0 * (pos - 1) / n) AS INTEGER) AS fold
+FROM r
+"""

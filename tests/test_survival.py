@@ -68,3 +68,10 @@ def test_cox_invariant_to_tenure_shift(spark, sf001):
     b1, _, d1, _ = S.fit_cox(d, S.COX_TERMS)
     b2, _, d2, _ = S.fit_cox(d.withColumn("t", F.col("t") + 17.0), S.COX_TERMS)
     assert np.allclose(b1, b2, rtol=1e-8, atol=1e-10)
+
+
+def test_classification_report_sql(spark, sf01, odd):
+    from tests.helpers import assert_same, duck
+    for data in (sf01, odd):
+        assert_same(S.churn_classification_report(spark, data).collect(),
+                    duck(S.CLASSIFICATION_REPORT_SQL, data), ["class"], rel=1e-9)

@@ -63,3 +63,10 @@ def test_chronological_split(spark, sf01):
     got = {r.msg_id: (r.split, r.fold) for r in rows}
     for i, k in enumerate(order, start=1):
         assert got[k] == ("train" if i <= int(0.8 * n) else "test", (5 * (i - 1)) // n)
+
+
+def test_chronological_split_sql(spark, sf01, odd):
+    from tests.helpers import assert_same, duck
+    for data in (sf01, odd):
+        assert_same(T.message_chronological_split(spark, data).collect(),
+                    duck(T.CHRONOLOGICAL_SPLIT_SQL, data), ["msg_id"])
