@@ -382,3 +382,22 @@ def program_tmle_effect(spark: SparkSession, data_dir: str, bound: float = 1e-3)
         [(float(ate), float(se_), float(ate - 1.959963984540054 * se_), float(ate + 1.959963984540054 * se_),
           int(s["n"]), float(eps))],
         "ate double, std_error double, ci_low double, ci_high double, n bigint, epsilon double")
+
+
+# Reference SQL (DuckDB dialect) for the validated persons.
+CLEAN_PERSONS_SQL = """
+WITH n AS (
+  SELECT DISTINCT person_id, treat, age, educ, black, hispan, married, nodegree,
+         CASE WHEN isnan(re74) THEN NULL ELSE re74 END AS re74,
+         CASE WHEN isnan(re75) THEN NULL ELSE re75 END AS re75,
+         CASE WHEN isnan(re78) THEN NULL ELSE re78 END AS re78,
+         lower(trim(site)) AS site
+  FROM trial_units),
+g AS (
+  SELECT * FROM n
+  WHERE treat IN (0, 1) AND black IN (0, 1) AND hispan IN (0, 1) AND married IN (0, 1) AND nodegree IN (0, 1)
+    AND educ BETWEEN 0 AND 25 AND (age IS NULL OR age BETWEEN 0 AND 120)
+    AND coalesce(re74, 0) >= 0 AND coalesce(re75, 0) >= 0 AND coalesce(re78, 0) >= 0),
+k AS (SELECT person_id FROM g GROUP BY person_id HAVING count(*) = 1)
+SELECT g.* FROM g JOIN k USING (person_id)
+"""

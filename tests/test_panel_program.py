@@ -101,3 +101,8 @@ def test_weighting_with_constant_score_is_difference_in_means(spark):
                     - F.sum(F.when(~t, wc(e) * y)) / F.sum(F.when(~t, wc(e)))).alias("est"),
                    (F.avg(F.when(t, y)) - F.avg(F.when(~t, y))).alias("dm")).first()
         assert math.isclose(r.est, r.dm, rel_tol=1e-12)
+
+
+def test_clean_persons_sql(spark, sf01, odd):
+    for data in (sf01, odd):
+        assert_same(G.program_units_ingest(spark, data).collect(), duck(G.CLEAN_PERSONS_SQL, data), ["person_id"])
