@@ -106,3 +106,10 @@ def test_weighting_with_constant_score_is_difference_in_means(spark):
 def test_clean_persons_sql(spark, sf01, odd):
     for data in (sf01, odd):
         assert_same(G.program_units_ingest(spark, data).collect(), duck(G.CLEAN_PERSONS_SQL, data), ["person_id"])
+
+
+def test_feature_sql(spark, sf01):
+    from estimark.plans import features as FE
+    assert_same(FE.site_one_hot(spark, sf01).collect(), duck(FE.SITE_ONE_HOT_SQL, sf01), ["person_id"])
+    assert_same(FE.covariate_polynomials(spark, sf01).collect(), duck(FE.COVARIATE_POLYNOMIALS_SQL, sf01),
+                ["person_id"])
