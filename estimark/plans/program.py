@@ -388,9 +388,9 @@ def program_tmle_effect(spark: SparkSession, data_dir: str, bound: float = 1e-3)
 CLEAN_PERSONS_SQL = """
 WITH n AS (
   SELECT DISTINCT person_id, treat, age, educ, black, hispan, married, nodegree,
-         CASE WHEN isnan(re74) THEN NULL ELSE re74 END AS re74,
-         CASE WHEN isnan(re75) THEN NULL ELSE re75 END AS re75,
-         CASE WHEN isnan(re78) THEN NULL ELSE re78 END AS re78,
+         CASE WHEN isnan(re74) OR re74 > 1.7e308 THEN NULL ELSE re74 END AS re74,
+         CASE WHEN isnan(re75) OR re75 > 1.7e308 THEN NULL ELSE re75 END AS re75,
+         CASE WHEN isnan(re78) OR re78 > 1.7e308 THEN NULL ELSE re78 END AS re78,
          lower(trim(site)) AS site
   FROM trial_units),
 g AS (
