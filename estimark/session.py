@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -37,17 +38,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, a test), a fresh folder is
-    made and recorded in the session, so later calls agree.
+    A folder given to the Spark context serves as well.  When neither is set, a
+    local session gets a fresh temporary folder, recorded so that later calls
+    agree; a cluster has no folder that all executors see, so that is an error.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    path = tempfile.mkdtemp(prefix="estimark-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    context = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
+    if not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="estimark-ckpt-")
+        spark.conf.set(CHECKPOINT_KEY, current)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current)
+    return current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
