@@ -90,13 +90,23 @@ def phrases(flat: np.ndarray, bounds: np.ndarray, length: int) -> list[np.ndarra
 
 
 def _parse(length: int):
+    """Texts to phrases.
+
+    Phrases that repeat nearby are ``known`` to, and only the first of them goes to the place where others with its
+    shared string meet; the rest are spread, so that a very common string fills no task.
+    """
     def parsed(batches):
         for part in slices(batches):
             text, first, last, trigger, shared, covered = phrases(*flatten(part.column(1)), length)
+            doc_id = part.column(0).to_numpy()[text]
+            code = mix(shared + mix(covered))
+            _, head, inverse, times = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+            place = mix(doc_id.view(np.uint64) + mix(first.view(np.uint64)))
+            place[head] = shared[head]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.column(0).to_numpy()[text]), *(pa.array(x.astype(np.int32)) for x in (first, last, trigger)),
-                 pa.array(shared.view(np.int64)), pa.array(covered.view(np.int64))],
-                ["doc_id", "first", "last", "trigger", "shared", "covered"])
+                [pa.array(doc_id), *(pa.array(x.astype(np.int32)) for x in (first, last, trigger)),
+                 *(pa.array(x.view(np.int64)) for x in (shared, covered, place)), pa.array(times[inverse] > 1)],
+                ["doc_id", "first", "last", "trigger", "shared", "covered", "place", "known"])
     return parsed
 
 
@@ -107,7 +117,7 @@ def _neighbours(batches):
         shared, covered = (table.column(c).to_numpy() for c in ("shared", "covered"))
         same = shared[1:] == shared[:-1]
         equal = same & (covered[1:] == covered[:-1])
-        whole = np.append(False, equal) | np.append(equal, False)
+        whole = np.append(False, equal) | np.append(equal, False) | table.column("known").to_numpy()
         differs = np.append(False, same & ~equal) | np.append(same & ~equal, False)
         keep = np.flatnonzero((whole | differs)[int(before):len(whole) - int(after)]) + int(before)
         out = table.take(pa.array(keep)).combine_chunks()
@@ -221,8 +231,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Removes every byte of every ``length``-byte string that starts at more than one place of the corpus.
     """
     texts = ids_and_texts(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
-    found = (texts.mapInArrow(_parse(length), "doc_id long, first int, last int, trigger int, shared long, covered long")
-             .repartition("shared").sortWithinPartitions("shared", "covered")
+    found = (texts.mapInArrow(_parse(length), "doc_id long, first int, last int, trigger int, shared long, covered long, "
+                                                "place long, known boolean")
+             .repartition("place").sortWithinPartitions("shared", "covered")
              .mapInArrow(_neighbours, "doc_id long, first int, last int, trigger int, shared long, whole boolean, "
                                       "open boolean")
              .repartition("doc_id"))
