@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round keeps at most as many edges as the last, and rounds go on until nothing moves.
     """
     a, b = edges.columns
-    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
+    edges = cut_lineage(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct())
     state = None
     while True:
         edges = cut_lineage(_small_star(_large_star(edges)))
