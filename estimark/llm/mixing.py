@@ -30,6 +30,8 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 32
 MIN_SHARD_DOCS = 200
 MAX_SHARDS = 2000
+#: Up to this many sources, their targets are sent to every task; more are joined by shuffling.
+SENT_ROWS = 100_000
 
 
 def _sizes(batches):
@@ -100,6 +102,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                   for r, t in zip(sources, targets)],
                                  "key string, source_size long, target double, shards long")
     order = F.xxhash64("doc_id", F.lit(seed))
+    if len(sources) <= SENT_ROWS:
+        plan = F.broadcast(plan)
     dealt = sized.join(plan, "key").withColumn("place", order).withColumn(
         "shard", F.pmod(F.xxhash64("place"), F.col("shards")))
     shards = {}
@@ -111,6 +115,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         quotas += [(r["key"], shard, size, min(q * block_words, max_repeats * size))
                    for (shard, size), q in zip(own, apportion([size for _, size in own], blocks))]
     quotas = spark.createDataFrame(quotas, "key string, shard long, shard_size long, quota long")
+    if len(sources) <= SENT_ROWS:
+        quotas = F.broadcast(quotas)
     before = F.sum("size").over(W.partitionBy("key", "shard").orderBy("place", "doc_id")
                                 .rowsBetween(W.unboundedPreceding, 0)) - F.col("size")
     rest = F.col("quota") % F.greatest("shard_size", F.lit(1)) - F.col("before")
