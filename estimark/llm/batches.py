@@ -84,7 +84,7 @@ def sampled_labels(labels: DataFrame, id_col: str, label_col: str, per_class: in
     return few.withColumn("place", place).where(F.col("place") <= per_class).select("doc_id", "label")
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
+def slices(batches: Iterable[pa.RecordBatch], text: str | int = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text; one text is never cut."""
     for batch in batches:
