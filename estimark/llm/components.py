@@ -10,7 +10,7 @@ from estimark.llm.batches import cut_lineage
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest id around that node."""
-    both = edges.union(edges.select("b", "a"))
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
@@ -19,7 +19,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
     moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,5 +36,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == state or not now[0]:
             break
         state = now
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        edges.select("b", "b").distinct())
+    return edges.select(F.inline(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("component")),
+                                         F.struct(F.col("b").alias("id"), F.col("b").alias("component"))))).distinct()

@@ -28,7 +28,7 @@ RUN = 3
 #: Diagonals this near and matches this near in the text belong to one span.
 SHIFT, GAP = 4, 12
 #: Share of a notice's runs that a span must hold.
-COVER = 0.6
+COVER = 0.5
 
 #: Phrases whose literal presence names a licence.
 PHRASES = {
