@@ -125,7 +125,7 @@ class ToxicityModel:
         worst, n = self.worst(texts)
         full = n > 0
         z = self.scale[0] * np.where(full, worst, 0) + self.scale[1] * np.log1p(n) + self.scale[2]
-        return np.where(full, 1 / (1 + np.exp(-np.clip(z, -500, 500))), 0.0)
+        return np.where(full & (z > -500), 1 / (1 + np.exp(-np.clip(z, -500, 500))), 0.0)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
