@@ -137,8 +137,8 @@ def mann_whitney(df: DataFrame, by: Sequence[str], y: str) -> DataFrame:
     s = r.groupBy(*by).agg(
         F.sum("n_v").alias("n_variant"), F.sum("n_c").alias("n_control"),
         F.sum(F.col("n_v") * F.col("midrank")).alias("__rv"),
-        F.sum(F.pow(F.col("n"), 3) - F.col("n")).alias("__ties"))
-    nv, nc = F.col("n_variant"), F.col("n_control")
+        F.sum(F.pow(F.col("n").cast("double"), 3) - F.col("n")).alias("__ties"))
+    nv, nc = F.col("n_variant").cast("double"), F.col("n_control").cast("double")
     N = nv + nc
     u = F.col("__rv") - nv * (nv + 1) / 2.0
     var = nv * nc / 12.0 * ((N + 1) - F.col("__ties") / (N * (N - 1)))
@@ -154,8 +154,8 @@ def signed_rank(df: DataFrame, by: Sequence[str], d: str) -> DataFrame:
     nz = df.where(F.col(d).isNotNull() & (F.col(d) != 0)).withColumn("__abs", F.abs(F.col(d)))
     r = midranks(nz, by, "__abs", {"__pos": F.when(F.col(d) > 0, 1).otherwise(0)})
     s = r.groupBy(*by).agg(F.sum("n").alias("m"), F.sum(F.col("__pos") * F.col("midrank")).alias("statistic"),
-                           F.sum(F.pow(F.col("n"), 3) - F.col("n")).alias("__ties"))
-    m = F.col("m")
+                           F.sum(F.pow(F.col("n").cast("double"), 3) - F.col("n")).alias("__ties"))
+    m = F.col("m").cast("double")  # the cube of a long overflows beyond two million units
     z = (F.col("statistic") - m * (m + 1) / 4.0) / F.sqrt(m * (m + 1) * (2 * m + 1) / 24.0 - F.col("__ties") / 48.0)
     return s.select(*by, F.col("m").cast("long").alias("n"), "statistic", F.lit(None).cast("double").alias("df"),
                     tails.normal_two_sided_p(z).alias("p_value"))

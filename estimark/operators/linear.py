@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from estimark.functions import dist
 
 
+#: Tasks that add up the sums of all others before the last one.
+SUM_WIDTH = 16
+
+
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -276,87 +280,38 @@ def nan_to_none(v):
     return v
 
 
-def batch_cross_products(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
-                         row_weight=None, extra=None) -> dict[tuple, tuple[int, float, np.ndarray, dict]]:
-    """Cross-products of ``cols`` summed per Arrow batch with NumPy, then across batches.
-
-    For wide designs or iterative fits this replaces a Spark aggregate with
-    k(k+1)/2 expressions (whose planning cost grows quickly with k) by one
-    vectorised pass: each task returns one small row per group and batch, and
-    the driver adds those partial matrices (their number is bounded by the
-    number of batches, not rows).  ``row_weight(pdf) -> ndarray`` gives row
-    weights; ``extra(pdf, w) -> dict[str, float]`` adds named sums.
-    """
-    import pandas as pd
-
-    by = list(by)
-    cols = list(cols)
-    p = len(cols)
-    keys_schema = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-
-    def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            groups = pdf.groupby(by, sort=False, dropna=False) if by else [((), pdf)]
-            for key, part in groups:
-                x = part[cols].to_numpy(dtype="float64")
-                ok = ~np.isnan(x).any(axis=1)
-                x = x[ok]
-                w = np.ones(len(x)) if row_weight is None else np.asarray(row_weight(part[ok]), dtype="float64")
-                g = (x * w[:, None]).T @ x
-                row = {b: v for b, v in zip(by, key if isinstance(key, tuple) else (key,))}
-                row.update(__n=int(len(x)), __sw=float(w.sum()), __g=g.ravel().tolist(),
-                           __extra=[] if extra is None else [float(v) for v in extra(part[ok], w).values()])
-                yield pd.DataFrame([row])
-
-    schema = ", ".join([f"`{b}` {keys_schema[b]}" for b in by] +
-                       ["__n long", "__sw double", "__g array<double>", "__extra array<double>"])
-    extra_names = None
-    parts = df.select(*[F.col(f"`{c}`") for c in by + cols]).mapInPandas(run, schema).collect()
-    out: dict[tuple, list] = {}
-    for r in parts:
-        key = tuple(r[b] for b in by)
-        cur = out.get(key)
-        g = np.array(r["__g"]).reshape(p, p)
-        ex = np.array(r["__extra"])
-        if cur is None:
-            out[key] = [r["__n"], r["__sw"], g, ex]
-        else:
-            cur[0] += r["__n"]
-            cur[1] += r["__sw"]
-            cur[2] = cur[2] + g
-            cur[3] = cur[3] + ex
-    del extra_names
-    return {k: (v[0], v[1], v[2], v[3]) for k, v in out.items()}
-
-
 def batch_sum(df: DataFrame, cols: Sequence[str], fn) -> np.ndarray:
     """Sum over Arrow batches of ``fn(X)``, X the batch's rows of ``cols`` as a float matrix.
 
     ``fn`` returns a 1-D array of fixed length (gradients, flattened matrices,
-    losses).  Each task yields one small array per batch; the driver adds
-    them.  Rows with a NaN or null in ``cols`` are skipped.  This is the pass
-    used by iterative fits, where the state changes every round.
+    losses).  Each task adds up its own batches, tasks are added in a second
+    level, and the driver receives one array whatever the number of rows.
+    Rows with a NaN or null in ``cols`` are skipped; without any other row the
+    result is None.  This is the pass used by iterative fits, where the state
+    changes every round.
     """
     import pandas as pd
 
     cols = list(cols)
 
+    def summed(arrays):
+        total = None
+        for v in arrays:
+            total = v if total is None else total + v
+        if total is not None:
+            yield pd.DataFrame({"__s": [total.tolist()]})
+
     def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = pdf.to_numpy(dtype="float64")
-            x = x[~np.isnan(x).any(axis=1)]
-            if len(x) == 0:
-                continue
-            yield pd.DataFrame({"__s": [np.asarray(fn(x), dtype="float64").tolist()]})
+        rows = (pdf.to_numpy(dtype="float64") for pdf in batches if len(pdf))
+        rows = (x[~np.isnan(x).any(axis=1)] for x in rows)
+        return summed(np.asarray(fn(x), dtype="float64") for x in rows if len(x))
+
+    def add(batches):
+        return summed(np.asarray(v) for pdf in batches for v in pdf["__s"])
 
     parts = df.select(*[F.col(f"`{c}`").cast("double").alias(f"__c{i}") for i, c in enumerate(cols)]) \
-        .mapInPandas(run, "__s array<double>").collect()
-    total = None
-    for r in parts:
-        v = np.array(r["__s"])
-        total = v if total is None else total + v
-    return total
+        .mapInPandas(run, "__s array<double>")
+    for width in (SUM_WIDTH, 1):
+        parts = parts.repartition(width).mapInPandas(add, "__s array<double>")
+    total = parts.first()
+    return None if total is None else np.array(total["__s"])

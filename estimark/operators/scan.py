@@ -69,11 +69,17 @@ def midranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
     return ps.withColumn("midrank", F.col("before_n") + (F.col("n") + 1) / 2.0)
 
 
+def value_at_rank(df: DataFrame, value_col: str, rank: int) -> float:
+    """The value with exactly ``rank`` rows before it in ascending order, equal values counted one by one."""
+    return exact_quantiles(df, [], value_col, [rank], ranks=True).first()["q"]
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], ranks: bool = False) -> DataFrame:
     """Quantiles by linear interpolation between order statistics at ``p (n - 1)``.
 
     Result: group columns, ``p``, ``q``.  Rows with a null value are ignored.
+    With ``ranks``, ``probs`` are ranks from 0 instead, which no rounding can shift.
 
     Values collapse to (group, distinct value, count) and are ranked inside
     order-preserving buckets of their group (a window per bucket, never per
@@ -97,7 +103,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                    F.sum("__bn").over(Window.partitionBy(*g)).alias("__n"))
     pos = bk.select(*g, "__n").distinct() \
         .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs]))) \
-        .withColumn("__pos", F.col("p") * (F.col("__n") - 1)) \
+        .withColumn("__pos", F.col("p") * (F.lit(1) if ranks else F.col("__n") - 1)) \
         .withColumn("__lo", F.floor("__pos").cast("long")) \
         .withColumn("__hi", F.ceil("__pos").cast("long"))
     start = F.col("__before") + F.col("__vb")

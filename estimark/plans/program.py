@@ -12,6 +12,7 @@ import math
 import os
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +96,8 @@ def run_program_units_ingest(spark: SparkSession, data_dir: str, out_dir: str) -
 def propensity_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean persons with complete covariates, ``e`` and ``logit_e`` appended."""
     persons = clean_persons(spark, data_dir)
-    used = persons.dropna(subset=COVARIATES)
-    fit = glm.fit_logistic(used, "treat", COVARIATES)
+    used = persons.dropna(subset=COVARIATES).persist(StorageLevel.MEMORY_AND_DISK)  # read by every later pass
+    fit = glm.fit_logistic(used, "treat", COVARIATES).settled()
     eta = glm.linear_predictor(fit, COVARIATES)
     return used.withColumn("logit_e", eta).withColumn("e", sigmoid(eta))
 
@@ -369,6 +370,8 @@ def program_tmle_effect(spark: SparkSession, data_dir: str, bound: float = 1e-3)
         eps += step
         if abs(step) < 1e-10:
             break
+    else:
+        raise ValueError("the targeting step did not settle")
     q1s = sigmoid(logit(F.col("q1")) + F.lit(eps) * F.col("h1"))
     q0s = sigmoid(logit(F.col("q0")) + F.lit(eps) * F.col("h0"))
     qas = F.when(F.col("treat") == 1, q1s).otherwise(q0s)

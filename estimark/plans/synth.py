@@ -219,7 +219,7 @@ def matched_did(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("median_income").alias("m_income"), F.max(F.col("adopted_year").isNotNull().cast("int")).alias("adopt"))
     x = ["m_unins", "m_unemp", "m_income"]
     used = pre.dropna(subset=x)
-    fit = glm.fit_logistic(used, "adopt", x)
+    fit = glm.fit_logistic(used, "adopt", x).settled()
     scored = used.withColumn("logit", glm.linear_predictor(fit, x))
     pairs = nearest_match(scored, "county_id", "adopt", "logit")
     weights = pairs.select(F.col("county_id"), F.lit(1.0).alias("w")).unionByName(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from estimark.functions.columns import uniform
 from estimark.operators.matching import score_buckets
-from estimark.operators.scan import exact_quantiles
+from estimark.operators.scan import value_at_rank
 from estimark.sources.tables import read_table
 
 # Stop words removed by the cleaner (fixed list of the message pipeline).
@@ -218,8 +218,7 @@ def message_class_rebalance(spark: SparkSession, data_dir: str, seed: int = 5) -
     keep_ham = min(n_ham, n_spam)
     ham = m.where(F.col("label") == "ham").withColumn("__u", uniform("msg_id", salt=f"rebalance{seed}"))
     if keep_ham < n_ham and keep_ham > 0:
-        prob = (keep_ham - 1) / (n_ham - 1) if n_ham > 1 else 0.0
-        cut = exact_quantiles(ham, [], "__u", [prob]).first()["q"]
+        cut = value_at_rank(ham, "__u", keep_ham - 1)
         ham = ham.where(F.col("__u") <= F.lit(cut))
     elif keep_ham == 0:
         ham = ham.limit(0)
