@@ -20,13 +20,6 @@ def uniform(*keys: Column | str, salt: str = "") -> Column:
     return (F.abs(h) % F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)
 
 
-def md5_uniform(key: Column | str, salt: str) -> Column:
-    """Uniform from ``md5(key:salt)``; reproducible in SQL engines that have md5."""
-    k = F.col(key) if isinstance(key, str) else key
-    hexs = F.substring(F.md5(F.concat(k.cast("string"), F.lit(":"), F.lit(salt))), 1, 8)
-    return (F.conv(hexs, 16, 10).cast("double") + 0.5) / F.lit(4294967296.0)
-
-
 def poisson1(u: Column) -> Column:
     """Poisson(1) draw by inverting its CDF at the uniform ``u``."""
     import math

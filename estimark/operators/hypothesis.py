@@ -238,36 +238,6 @@ def jackknife_mean_variance(df: DataFrame, by: Sequence[str], y: str) -> DataFra
     return rows[0].unionByName(rows[1])
 
 
-def poisson_bootstrap_diff(df: DataFrame, by: Sequence[str], unit_key: Sequence[str], y: str,
-                           reps: int = 1000, seed: int = 0) -> DataFrame:
-    """Bootstrap of the difference in means (t=1 minus t=0) with Poisson(1) unit weights.
-
-    Each unit gets an independent Poisson(1) weight per replicate from a hash of
-    (unit, replicate, seed), so replicates are reproducible and need no shuffle
-    of the units: rows expand to (unit, replicate) and collapse immediately in a
-    map-side partial aggregation keyed by (group, arm, replicate).
-    """
-    data = df.where(F.col(y).isNotNull())
-    rep = data.withColumn("__rep", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))))
-    w = poisson1(uniform(*[F.col(k) for k in unit_key], F.col("__rep"), salt=f"boot{seed}"))
-    rep = rep.withColumn("__w", w)
-    sums = rep.groupBy(*by, "__rep").agg(
-        F.sum(F.when(F.col("t") == 1, F.col("__w") * F.col(y))).alias("__sy1"),
-        F.sum(F.when(F.col("t") == 1, F.col("__w"))).alias("__sw1"),
-        F.sum(F.when(F.col("t") == 0, F.col("__w") * F.col(y))).alias("__sy0"),
-        F.sum(F.when(F.col("t") == 0, F.col("__w"))).alias("__sw0"))
-    sums = sums.where((F.col("__sw1") > 0) & (F.col("__sw0") > 0)) \
-        .withColumn("__d", F.col("__sy1") / F.col("__sw1") - F.col("__sy0") / F.col("__sw0"))
-    boot = sums.groupBy(*by).agg(
-        F.stddev_samp("__d").alias("se_boot"),
-        F.percentile(F.col("__d"), 0.025).alias("ci_low"),
-        F.percentile(F.col("__d"), 0.975).alias("ci_high"),
-        F.count(F.lit(1)).cast("int").alias("reps"))
-    est = data.groupBy(*by).agg(
-        (F.avg(F.when(F.col("t") == 1, F.col(y))) - F.avg(F.when(F.col("t") == 0, F.col(y)))).alias("estimate"))
-    return est.join(boot, list(by))
-
-
 def beta_posterior(df: DataFrame, by: Sequence[str], success: str, a0: float = 1.0, b0: float = 1.0,
                    level: float = 0.95) -> DataFrame:
     s = df.groupBy(*by).agg(F.sum(F.when(F.col(success) == 1, 1).otherwise(0)).alias("__s"),
@@ -293,10 +263,6 @@ def cohen_d(df: DataFrame, by: Sequence[str], y: str) -> DataFrame:
                                              (F.col("m1") - F.col("m0")) / F.col("pooled_sd")).alias("cohen_d"))
 
 
-def column_expr(df: DataFrame, name: str) -> Column:
-    return F.col(f"`{name}`")
-
-
 def block_bootstrap_diff(df: DataFrame, by: Sequence[str], unit_key: Sequence[str], y: str,
                          reps: int = 1000, seed: int = 0, blocks: int = 1024) -> DataFrame:
     """Bootstrap of the difference in means (t=1 minus t=0) over hash blocks of units.

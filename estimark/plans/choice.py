@@ -218,6 +218,27 @@ def mode_choice_probabilities(spark: SparkSession, data_dir: str, coef: dict | N
     return c.select("case_id", "alt", (F.col("__e") / F.sum("__e").over(w)).alias("prob"), "chosen")
 
 
+def trip_fare_scenario(spark: SparkSession, data_dir: str, mode: str = "rail", factor: float = 0.9) -> DataFrame:
+    """Trips per mode under the fitted choice model, now and with one mode's fares multiplied by ``factor``."""
+    data = case_matrix(clean_choices(spark, data_dir))
+    beta = fit_conditional_logit(data)[0]
+    changed = np.array([factor if a == mode else 1.0 for a in ALTS])
+
+    def trips(a):
+        _, av, t, c, y = _unpack(a)
+        sums = [y.sum(axis=0)]
+        for cost in (c, c * changed):
+            v = np.where(av > 0, _design(t, cost) @ beta, -np.inf)
+            e = np.exp(v - v.max(axis=1, keepdims=True))
+            sums.append((e / e.sum(axis=1, keepdims=True)).sum(axis=0))
+        return np.concatenate(sums)
+    total = batch_sum(data, MATRIX_COLS, trips).reshape(3, len(ALTS))
+    data.unpersist()
+    return spark.createDataFrame(
+        [(a, int(round(o)), float(now), float(then), float(then / now - 1)) for a, o, now, then in zip(ALTS, *total)],
+        "alt string, observed bigint, trips_now double, trips_then double, change double")
+
+
 def binary_car_rail_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary logit of car against rail on the time difference, Hessian and sandwich errors."""
     c = clean_choices(spark, data_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estimark.functions import dist, tails
+from estimark.functions import tails
 from estimark.operators import hypothesis as H
 from estimark.operators.scan import exact_quantiles
 from estimark.plans.units import UNITS_SQL, load_units, units_only
@@ -249,45 +250,77 @@ def anova_sample_size(spark: SparkSession, data_dir: str, alpha: float = 0.05,
     return a.mapInPandas(solve, "experiment string, eta_sq double, n_per_group bigint, achieved_power double")
 
 
-def experiment_cuped_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regression adjustment for pre-period spend with an arm interaction (Lin), HC1 errors."""
+def adjusted_differences(pairs: DataFrame, covariate: str) -> dict[tuple, tuple]:
+    """Per (experiment, variant): adjusted and plain difference in value with HC1 errors, and the number of units.
+
+    Value is regressed on t, the centred covariate and their product; ``pairs``
+    holds each variant's units (t = 1) with those of control (t = 0).
+    """
     from estimark.operators import linear as L
-    units = units_only(spark, data_dir).where(F.col("value").isNotNull() & F.col("pre_value").isNotNull())
-    pairs = _vs_control(units)
     by = ["experiment", "variant"]
-    means = pairs.groupBy(*by).agg(F.avg("pre_value").alias("__pm"))
-    d = pairs.join(F.broadcast(means), by).select(
+    means = pairs.groupBy(*by).agg(F.avg(covariate).alias("__pm"))
+    d = pairs.join(means, by).select(
         *by, "t", "value", F.lit(1.0).alias("intercept"), F.col("t").cast("double").alias("tt"),
-        (F.col("pre_value") - F.col("__pm")).alias("c"))
-    d = d.withColumn("tc", F.col("tt") * F.col("c"))
+        (F.col(covariate) - F.col("__pm")).alias("c"))
+    d = d.withColumn("tc", F.col("tt") * F.col("c")).cache()
     x = ["intercept", "tt", "c", "tc"]
     models = L.fit_linear(d, "value", x, by)
     meat = L.meat_by_rows(d, models, x, "value", by)
-    mom = d.groupBy(*by, "t").agg(F.count("value").alias("n"), F.avg("value").alias("m"),
-                                  F.var_pop("value").alias("vp"))
-    mrows = {}
-    for r in mom.collect():
-        mrows.setdefault((r["experiment"], r["variant"]), {})[int(r["t"])] = (r["n"], r["m"], r["vp"])
+    arms = {}
+    for r in d.groupBy(*by, "t").agg(F.count("value").alias("n"), F.avg("value").alias("m"),
+                                     F.var_pop("value").alias("v")).collect():
+        arms.setdefault((r["experiment"], r["variant"]), {})[int(r["t"])] = (r["n"], r["m"], r["v"])
+    d.unpersist()
+    out = {}
+    for key, model in models.items():
+        n = model.n
+        v = (L.sandwich(model.xtx_inv, meat[key]) * n / (n - model.k))[1, 1]
+        plain = plain_error = None
+        if set(own := arms.get(key, {})) == {0, 1}:
+            (n0, m0, v0), (n1, m1, v1) = own[0], own[1]
+            plain = float(m1 - m0)
+            plain_error = math.sqrt((v1 / n1 + v0 / n0) * n / (n - 2)) or None
+        out[key] = (float(model.beta[1]), math.sqrt(v) if v >= 0 else None, plain, plain_error, int(n))
+    return out
+
+
+def experiment_cuped_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression adjustment for pre-period spend with an arm interaction (Lin), HC1 errors."""
+    units = units_only(spark, data_dir).where(F.col("value").isNotNull() & F.col("pre_value").isNotNull())
     out = []
-    for key, mdl in models.items():
-        n, k = mdl.n, mdl.k
-        v = L.sandwich(mdl.xtx_inv, meat[key]) * n / (n - k)
-        se = math.sqrt(v[1, 1]) if v[1, 1] >= 0 else None
-        arms = mrows.get(key, {})
-        unadj = None
-        udiff = None
-        if 0 in arms and 1 in arms:
-            (n0, m0, v0), (n1, m1, v1) = arms[0], arms[1]
-            udiff = float(m1 - m0)
-            var_u = (v1 / n1 + v0 / n0) * n / (n - 2)
-            unadj = math.sqrt(var_u) if var_u > 0 else None
-        vr = 1 - (se / unadj) ** 2 if se is not None and unadj else None
-        out.append((key[0], key[1], float(mdl.beta[1]), se, udiff, vr, int(n)))
+    for key, (estimate, error, plain, plain_error, n) in adjusted_differences(_vs_control(units), "pre_value").items():
+        reduction = 1 - (error / plain_error) ** 2 if error is not None and plain_error else None
+        out.append((*key, estimate, error, plain, reduction, n))
     schema = ("experiment string, variant string, estimate double, std_error double, "
               "unadjusted_diff double, variance_reduction double, n_units bigint")
     return spark.createDataFrame(out, schema)
 
 
+def experiment_preperiod_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled t and z tests of users' spend before the test, each variant against control."""
+    s = _vs_control(units_only(spark, data_dir)).where("pre_value is not null").groupBy("experiment", "variant").agg(
+        *[f(F.when(F.col("t") == t, F.col("pre_value"))).alias(f"{name}{t}") for t in (0, 1)
+          for name, f in (("n", F.count), ("m", F.avg), ("v", F.var_samp))])
+    n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
+    df = n0 + n1 - 2
+    pooled = F.sqrt(((n1 - 1) * F.col("v1") + (n0 - 1) * F.col("v0")) / F.nullif(df, F.lit(0.0)) * (1 / n1 + 1 / n0))
+    enough = (F.col("n0") > 1) & (F.col("n1") > 1)
+    tests = F.array(F.struct(F.lit("pooled_t").alias("test"), F.when(enough, pooled).alias("std_error"), df.alias("df")),
+                    F.struct(F.lit("z").alias("test"), F.when(enough, F.sqrt(F.col("v1") / n1 + F.col("v0") / n0))
+                             .alias("std_error"), F.lit(None).cast("double").alias("df")))
+    s = s.where("n0 > 0 and n1 > 0").select("experiment", "variant", F.col("n1").alias("n_variant"),
+                                            F.col("n0").alias("n_control"), (F.col("m1") - F.col("m0")).alias("diff"),
+                                            F.inline(tests))
+    s = s.withColumn("statistic", F.col("diff") / F.nullif("std_error", F.lit(0.0)))
+    is_t = F.col("test") == "pooled_t"
+    width = F.when(is_t, tails.t_quantile(F.lit(0.975), "df")).otherwise(F.lit(1.959963984540054)) * F.col("std_error")
+    width = F.when(F.col("statistic").isNotNull(), width)
+    return s.select("experiment", "variant", "test", "n_variant", "n_control", "diff", "std_error", "df", "statistic",
+                    F.when(is_t, tails.t_two_sided_p("statistic", "df")).otherwise(
+                        tails.normal_two_sided_p("statistic")).alias("p_value"),
+                    (F.col("diff") - width).alias("ci_low"), (F.col("diff") + width).alias("ci_high"))
+
+
 # Reference SQL (DuckDB dialect) stating what some of the jobs above return.
 # Each statement runs over the raw tables registered as views by their names.
 

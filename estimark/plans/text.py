@@ -144,6 +144,28 @@ def message_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                     rate("n_neg").alias("neg_rate"), rate("n_keyword").alias("keyword_rate"), "valence")
 
 
+#: Inflected words and their dictionary forms; other words stand for themselves.
+DICTIONARY_FORMS = {"is": "be", "are": "be", "was": "be", "won": "win", "winner": "win", "selected": "select",
+                    "guaranteed": "guarantee", "congratulations": "congratulation"}
+WORD_CLASSES = {
+    "noun": "time day week home dinner lunch coffee train bus phone message prize cash voucher congratulation".split(),
+    "pronoun": "i you we they it who what".split(),
+    "verb": "be have do get go come see say tell ask meet win claim select guarantee".split(),
+    "adjective": "good great fine nice happy busy tired free urgent".split(),
+    "adverb": "now soon later today really still maybe".split(),
+}
+
+
+def message_lemma_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary forms of every message's words, in order, and how many belong to each word class."""
+    forms = F.create_map(*[F.lit(x) for pair in DICTIONARY_FORMS.items() for x in pair])
+    words = _split_ws(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{Nd}\s]", " "))
+    m = messages(spark, data_dir).where(F.col("text").isNotNull()).select("msg_id", F.transform(
+        words, lambda w: F.coalesce(F.element_at(forms, w), w)).alias("lemmas"))
+    count = lambda own: F.size(F.filter("lemmas", lambda w: w.isin(own)))
+    return m.select("msg_id", "lemmas", *[count(own).alias(f"n_{name}") for name, own in WORD_CLASSES.items()])
+
+
 def word_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w{2,}"), 0)
 
