@@ -15,7 +15,6 @@ result.  Texts that look like special tokens are ordinary text.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections import defaultdict
 from itertools import count
@@ -33,7 +32,7 @@ from estimark.llm.batches import BYTE_CODES, flatten, ids_and_texts, mix, powers
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Distinct words whose ids one task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
@@ -171,26 +170,28 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """One row per row of ``encoded`` (doc_id, ids): doc_id, ids and the bytes they stand for."""
-    table = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in read_ranks(rank_file).items()})
+    ranks = read_ranks(rank_file)
+    size = np.zeros(max(ranks.values()) + 1, np.int64)
+    for token, rank in ranks.items():
+        size[rank] = len(token)
+    start = np.cumsum(size) - size
+    text = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
+    table = encoded.sparkSession.sparkContext.broadcast((text, start, size))
 
     def decoded(batches):
-        token = table.value.__getitem__
+        text, start, size = table.value
         for batch in batches:
-            data = [b"".join(map(token, ids or ())) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
+            lists = batch.column(1)
+            ids = lists.flatten().to_numpy()
+            ends = np.concatenate([[0], np.cumsum(size[ids])])
+            data = text[np.repeat(start[ids] - ends[:-1], size[ids]) + np.arange(ends[-1])]
+            n_ids = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+            bounds = ends[n_ids].astype(np.int32)
+            data = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, data], ["doc_id", "ids", "data"])
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, data binary")
 
 
-def _digests(batches):
-    for batch in batches:
-        ids = batch.column(1).to_pylist()
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(map(len, ids), pa.int64()),
-             pa.array([hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]),
-             pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column(2)])],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document with digests of its ids and of the text decoded from them.
 
@@ -198,4 +199,6 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
     both = decode(encode(read_documents(spark, data_dir), rank_file), rank_file)
-    return both.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                       F.sha2("data", 256).alias("decoded_sha256"))
