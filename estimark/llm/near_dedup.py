@@ -175,28 +175,30 @@ def _branch(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Grow the trees: small nodes as (doc_id, node), and pairs (a, b) whose signatures agree throughout."""
     token = lambda order: F.expr(f"substring(signature, 1 + 4 * pmod({order}, {ORDERS}), 4)")
     rows = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
-        "doc_id", "tree", F.xxhash64("tree", token("tree")).alias("node"))
+        "doc_id", "tree", "n_shingles", F.xxhash64("tree", token("tree")).alias("node"))
     leaves = pairs = None
     depth, twice = 0, int(100 * (100 / percent - 1))
     while True:
-        nodes = rows.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("node").agg(
+        nodes = rows.groupBy("node").agg(
             F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
-        rows = cut_lineage(rows.join(nodes, "node"))
+        rows = cut_lineage(rows.join(nodes, "node").drop("n_shingles"))
         small = (F.col("n") <= NODE_DOCS) & (F.col("total") <= NODE_SHINGLES)
         found = rows.where(small).select("doc_id", "node")
         leaves = found if leaves is None else leaves.union(found)
         large = rows.where(~small)
         if large.isEmpty():
             return leaves, pairs
-        large = large.join(sets, "doc_id").select("doc_id", "tree", "node", "signature")
-        heads = large.groupBy("node", "tree", "signature").agg(F.min("doc_id").alias("head"))
-        same = large.join(heads, ["node", "tree", "signature"]).where("doc_id > head").select(
+        large = large.join(sets, "doc_id").select("doc_id", "tree", "node", "signature", "n_shingles")
+        heads = large.groupBy("node", "tree", "signature").agg(
+            F.min(F.struct("doc_id", "n_shingles")).alias("least")).select(
+            "node", "tree", "signature", F.col("least.doc_id").alias("head"), F.col("least.n_shingles").alias("n_shingles"))
+        same = large.drop("n_shingles").join(heads, ["node", "tree", "signature"]).where("doc_id > head").select(
             F.col("doc_id").alias("a"), F.col("head").alias("b"))
         pairs = same if pairs is None else pairs.union(same)
         depth += 1
         step = F.when(F.pmod("node", F.lit(100)) < twice, F.array(F.lit(0), F.lit(8))).otherwise(F.array(F.lit(0)))
         rows = heads.withColumn("step", F.explode(step)).withColumn("order", F.col("tree") + 17 * depth + F.col("step"))
-        rows = rows.select(F.col("head").alias("doc_id"), "tree",
+        rows = rows.select(F.col("head").alias("doc_id"), "tree", "n_shingles",
                            F.xxhash64("node", "order", token("order")).alias("node")).distinct()
 
 
