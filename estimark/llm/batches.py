@@ -86,11 +86,16 @@ def sampled_labels(labels: DataFrame, id_col: str, label_col: str, per_class: in
 
 def slices(batches: Iterable[pa.RecordBatch], text: str | int = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``max_bytes`` of text; one text is never cut."""
+    """Cut batches so that each holds about ``max_bytes`` of text; one text is never cut.
+
+    For a column of lists, ``max_bytes`` counts their items.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        column = batch.column(text)
+        size = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+        size = pc.fill_null(size, 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(size, dtype=np.int64) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):

@@ -36,6 +36,9 @@ BLOCK_BYTES = 4 << 20
 #: Distinct words whose ids one task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+#: Ids that are decoded at a time, about; a longer text is decoded in one go.
+DECODED_IDS = 1 << 18
+
 _ROWS = "place int, block long, bucket int, payload binary"
 _NAMES = ["place", "block", "bucket", "payload"]
 
@@ -180,7 +183,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def decoded(batches):
         text, start, size = table.value
-        for batch in batches:
+        for batch in slices(batches, "ids", DECODED_IDS):
             lists = batch.column(1)
             ids = lists.flatten().to_numpy()
             ends = np.concatenate([[0], np.cumsum(size[ids])])
