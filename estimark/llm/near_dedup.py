@@ -59,7 +59,7 @@ def shingle_sets(flat: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarr
 
 
 def _signatures(k: int):
-    """Per document: set size, two checks of the set, and its smallest token under each hash order."""
+    """Per document: set size, two checks of the set, its smallest token under each hash order, and their last bytes."""
     def signed(batches):
         for part in slices(batches):
             tokens, size = shingle_sets(*flatten(part.column(1), lower=True), k)
@@ -72,11 +72,12 @@ def _signatures(k: int):
                 sums[1, full] = np.add.reduceat(mix(tokens), starts)
                 for i, seed in enumerate(_ORDER_SEEDS):
                     least[full, i] = np.minimum.reduceat((tokens * seed) >> np.uint64(32), starts)
-            raw = least.tobytes()
+            raw, short = least.tobytes(), least.astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(size), *(pa.array(x.view(np.int64)) for x in sums),
-                 pa.array([raw[i:i + 4 * ORDERS] for i in range(0, len(raw), 4 * ORDERS)], pa.binary())],
-                ["doc_id", "n_shingles", "sum1", "sum2", "signature"])
+                 pa.array([raw[i:i + 4 * ORDERS] for i in range(0, len(raw), 4 * ORDERS)], pa.binary()),
+                 pa.array([short[i:i + ORDERS] for i in range(0, len(short), ORDERS)], pa.binary())],
+                ["doc_id", "n_shingles", "sum1", "sum2", "signature", "sketch"])
     return signed
 
 
@@ -139,7 +140,7 @@ def _sketch_links(percent: int):
     least = share * ORDERS - 5 * (ORDERS * share * (1 - share)) ** 0.5
 
     def linked(data):
-        sketch = np.frombuffer(b"".join(data), np.uint32).reshape(-1, ORDERS).astype(np.uint8)
+        sketch = np.frombuffer(b"".join(data), np.uint8).reshape(-1, ORDERS)
         return lambda x, others: (sketch[others] == sketch[x]).sum(axis=1) >= least
     return linked
 
@@ -210,13 +211,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = ids_and_texts(docs, id_col, text_col)
     signed = cut_lineage(texts.mapInArrow(
-        _signatures(k), "doc_id long, n_shingles long, sum1 long, sum2 long, signature binary"))
+        _signatures(k), "doc_id long, n_shingles long, sum1 long, sum2 long, signature binary, sketch binary"))
     same = ["n_shingles", "sum1", "sum2"]
     sets = cut_lineage(signed.where("n_shingles > 0").groupBy(*same).agg(
-        F.min(F.struct("doc_id", "signature")).alias("head")).select("head.*", *same))
+        F.min(F.struct("doc_id", "signature", "sketch")).alias("head")).select("head.*", *same))
 
     leaves, pairs = _branch(sets, percent)
-    proposed = _by_node(leaves, sets.select("doc_id", "signature"), _sketch_links(percent))
+    proposed = _by_node(leaves, sets.select("doc_id", "sketch"), _sketch_links(percent))
     groups = connected_components(proposed if pairs is None else proposed.union(pairs))
     sized = groups.join(sets.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     total = sized.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
