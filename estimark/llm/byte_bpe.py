@@ -32,7 +32,7 @@ from estimark.llm.batches import BYTE_CODES, flatten, ids_and_texts, mix, powers
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 #: Distinct words whose ids one task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
@@ -53,7 +53,7 @@ def _pack(*arrays: np.ndarray) -> bytes:
     """Arrays of non-negative integers as compressed byte planes."""
     out = [np.array([len(arrays), *map(len, arrays)], np.uint32).tobytes()]
     out += [a.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes() for a in arrays]
-    return zstandard.compress(b"".join(out), 3)
+    return zstandard.compress(b"".join(out), 9)
 
 
 def _unpack(payload: bytes) -> list[np.ndarray]:
@@ -75,9 +75,14 @@ def _split(buckets: int):
             order = [np.fromiter(map(known.__getitem__, find(text or "")), np.uint32)
                      for text in part.column(1).to_pylist()]
             ids = part.column(0).to_numpy().view(np.uint32)
-            rows = [(block % buckets, block, -1, _pack(ids, np.array([len(x) for x in order]), np.concatenate(order)))]
+            sizes, order = np.array([len(x) for x in order]), np.concatenate(order)
+            frequent = np.argsort(-np.bincount(order, minlength=len(known)), kind="stable")  # low numbers pack best
+            number = np.empty(len(known), np.uint32)
+            number[frequent] = np.arange(len(known))
+            order = number[order]
+            rows = [(block % buckets, block, -1, _pack(ids, sizes, np.minimum(order, 255), order[order >= 255]))]
             if known:
-                words = pa.array(known, pa.large_string())
+                words = pa.array(known, pa.large_string()).take(pa.array(frequent))
                 flat, bounds = flatten(words)
                 size = np.diff(bounds)
                 place = np.arange(len(flat)) - np.repeat(bounds[:-1], size)
@@ -139,7 +144,8 @@ def _assemble(batches):
 
 
 def _documents(rows: list[bytes]):
-    ids, n_words, order = _unpack(rows[0])
+    ids, n_words, order, rare = _unpack(rows[0])
+    order[order == 255] = rare
     found = [_unpack(x) for x in rows[1:]]
     number = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(x[0], dtype=np.int64) for x in found)])
     size, start = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
