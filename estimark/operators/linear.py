@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 from estimark.functions import dist
 
 
-#: Tasks that add up the sums of all others before the last one.
-SUM_WIDTH = 16
-
-
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -284,8 +280,8 @@ def batch_sum(df: DataFrame, cols: Sequence[str], fn) -> np.ndarray:
     """Sum over Arrow batches of ``fn(X)``, X the batch's rows of ``cols`` as a float matrix.
 
     ``fn`` returns a 1-D array of fixed length (gradients, flattened matrices,
-    losses).  Each task adds up its own batches, tasks are added in a second
-    level, and the driver receives one array whatever the number of rows.
+    losses).  Each task adds up its own batches, Spark adds the tasks' sums, and
+    the driver receives one number per position whatever the number of rows.
     Rows with a NaN or null in ``cols`` are skipped; without any other row the
     result is None.  This is the pass used by iterative fits, where the state
     changes every round.
@@ -294,24 +290,18 @@ def batch_sum(df: DataFrame, cols: Sequence[str], fn) -> np.ndarray:
 
     cols = list(cols)
 
-    def summed(arrays):
+    def run(batches):
         total = None
-        for v in arrays:
-            total = v if total is None else total + v
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64")
+            x = x[~np.isnan(x).any(axis=1)]
+            if len(x):
+                part = np.asarray(fn(x), dtype="float64")
+                total = part if total is None else total + part
         if total is not None:
             yield pd.DataFrame({"__s": [total.tolist()]})
 
-    def run(batches):
-        rows = (pdf.to_numpy(dtype="float64") for pdf in batches if len(pdf))
-        rows = (x[~np.isnan(x).any(axis=1)] for x in rows)
-        return summed(np.asarray(fn(x), dtype="float64") for x in rows if len(x))
-
-    def add(batches):
-        return summed(np.asarray(v) for pdf in batches for v in pdf["__s"])
-
     parts = df.select(*[F.col(f"`{c}`").cast("double").alias(f"__c{i}") for i, c in enumerate(cols)]) \
         .mapInPandas(run, "__s array<double>")
-    for width in (SUM_WIDTH, 1):
-        parts = parts.repartition(width).mapInPandas(add, "__s array<double>")
-    total = parts.first()
-    return None if total is None else np.array(total["__s"])
+    total = sorted(parts.select(F.posexplode("__s").alias("i", "v")).groupBy("i").agg(F.sum("v")).collect())
+    return np.array([v for _, v in total]) if total else None
