@@ -18,7 +18,8 @@ from estimark.functions import dist
 from estimark.operators import glm
 from estimark.operators import linear as L
 from estimark.operators.matching import score_buckets
-from estimark.operators.scan import exact_quantiles
+from estimark.operators.quantile import fit_quantiles
+from estimark.operators.scan import exact_quantiles, value_at_rank
 from estimark.plans.program import clean_persons
 
 REGRESSORS = ["treat", "age", "educ", "black", "hispan", "married", "nodegree", "re74", "re75"]
@@ -226,123 +227,63 @@ def _lasso_centred(xtx: np.ndarray, xty: np.ndarray, n: int, alpha: float) -> np
 QR_TAUS = (0.25, 0.5, 0.75)
 
 
-def earnings_quantile_regression(spark: SparkSession, data_dir: str, taus=QR_TAUS,
-                                 iterations: int = 80) -> DataFrame:
-    """Linear quantile regression by iteratively reweighted least squares, all quantiles per pass.
-
-    Each iteration aggregates, for every tau at once, the weighted
-    cross-products with weights (tau or 1 - tau) / max(|u|, eps); eps shrinks
-    as the fit settles.  The reported objective is the exact check loss of
-    the final coefficients.
-    """
+def earnings_quantile_regression(spark: SparkSession, data_dir: str, taus=QR_TAUS) -> DataFrame:
+    """Linear quantile regression: coefficients that minimise the check loss, with kernel sandwich errors."""
     d = earnings_design(spark, data_dir).cache()
     try:
         ols = _fit(d)
-        betas = {t: ols.beta.copy() for t in taus}
-        scale = math.sqrt(ols.sigma2)
-        eps = scale * 1e-2
+        fits = fit_quantiles(d, "re78", TERMS, taus)
         k = len(TERMS)
-        best = {t: (math.inf, betas[t]) for t in taus}
-        stall = 0
-        cols = TERMS + ["re78"]
-        for it in range(iterations):
-            state = {t: betas[t].copy() for t in taus}
-
-            def step(a, state=state, eps=eps):
-                x, y = a[:, :k], a[:, k]
-                out = []
-                for t in taus:
-                    u = y - x @ state[t]
-                    w = np.where(u >= 0, t, 1 - t) / np.maximum(np.abs(u), eps)
-                    xw = x * w[:, None]
-                    out += [float(np.sum(u * (t - (u < 0)))), *(xw.T @ x).ravel(), *(xw.T @ y)]
-                return out
-            tot = L.batch_sum(d, cols, step)
-            improved = False
-            size = 1 + k * k + k
-            for j, t in enumerate(taus):
-                seg = tot[j * size:(j + 1) * size]
-                obj = seg[0]
-                if obj < best[t][0] * (1 - 1e-9):
-                    improved = True
-                if obj < best[t][0]:
-                    best[t] = (obj, state[t])
-                xtwx = seg[1:1 + k * k].reshape(k, k)
-                inv, _ = L.safe_inverse(xtwx)
-                betas[t] = inv @ seg[1 + k * k:]
-            eps = max(eps * 0.7, scale * 1e-8)
-            stall = 0 if improved else stall + 1
-            if stall >= 4:
-                break
-        betas = {t: best[t][1] for t in taus}
-        betas = _vertex_polish(d, betas, taus, k, {t: best[t][0] for t in taus})
-        x = _with_coefficients(d, betas, k)
-        u = F.col("re78") - sum((F.col(f"b{i}") * F.col(c) for i, c in enumerate(TERMS)), F.lit(0.0))
-        x = x.withColumn("__u", u)
-        obj = {r["tau"]: r["obj"] for r in x.groupBy("tau").agg(
-            F.sum(F.col("__u") * (F.col("tau") - F.when(F.col("__u") < 0, 1.0).otherwise(0.0))).alias("obj")
-        ).collect()}
-        # kernel sandwich: tau(1 - tau) J^-1 (X'X) J^-1, J = sum 1{|u| <= h} x x' / (2h)
-        h = 1.06 * scale * ols.n ** (-0.2)
-        x = x.withColumn("__k", F.when(F.abs(F.col("__u")) <= h, 1.0 / (2 * h)).otherwise(0.0))
-        jg = L.collect_cross_products(x, TERMS, ["tau"], weight="__k")
+        # tau(1 - tau) J^-1 (X'X) J^-1, J = sum 1{|u| <= h} x x' / (2h)
+        h = 1.06 * math.sqrt(ols.sigma2) * ols.n ** (-0.2)
+
+        def density(a):
+            near = [a[np.abs(a[:, k] - a[:, :k] @ fits[t][0]) <= h, :k] for t in taus]
+            return np.concatenate([(x.T @ x).ravel() / (2 * h) for x in near])
+
+        parts = L.batch_sum(d, TERMS + ["re78"], density).reshape(len(taus), k, k)
         rows = []
-        for t in taus:
-            jm = jg[(t,)][2]
-            jinv, _ = L.safe_inverse(jm)
-            v = t * (1 - t) * jinv @ ols.xtx @ jinv
-            for i, term in enumerate(TERMS):
-                rows.append((float(t), term, float(betas[t][i]), float(obj[t]),
-                             math.sqrt(v[i, i]) if v[i, i] >= 0 else None))
+        for t, part in zip(taus, parts):
+            beta, objective = fits[t]
+            inverse, _ = L.safe_inverse(part)
+            var = np.diag(t * (1 - t) * inverse @ ols.xtx @ inverse)
+            rows += [(float(t), term, float(b), objective, math.sqrt(v) if v >= 0 else None)
+                     for term, b, v in zip(TERMS, beta, var)]
         return spark.createDataFrame(rows, "tau double, term string, estimate double, objective double, "
                                            "std_error double")
     finally:
         d.unpersist()
 
 
-def _vertex_polish(d: DataFrame, betas: dict, taus, k: int, objective: dict) -> dict:
-    """Move each fit to the vertex through its k smallest residuals when that lowers the check loss.
+def earnings_quantile_conformal_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% earnings intervals from quantile regressions at 2.5% and 97.5%, widened by their misses.
 
-    The check-loss minimum is attained where k observations are fitted
-    exactly; near the optimum those are the rows with the smallest residuals.
-    The k rows per quantile come from a top-k by absolute residual.
+    Persons with ids divisible by 5 are predicted.  One fold of the others
+    calibrates: each end moves out by the 95th percentile of how far earnings fell
+    beyond it.  The remaining persons fit both regressions.
     """
-    out = dict(betas)
-    x = _with_coefficients(d, betas, k)
-    u = F.col("re78") - sum((F.col(f"b{i}") * F.col(c) for i, c in enumerate(TERMS)), F.lit(0.0))
-    x = x.withColumn("__a", F.abs(u))
-    cands = {}
-    for t in taus:
-        rows = x.where(F.col("tau") == t).orderBy("__a", "person_id").limit(k).collect()
-        a = np.array([[r[c] for c in TERMS] for r in rows])
-        y = np.array([r["re78"] for r in rows])
-        if len(rows) == k and np.linalg.matrix_rank(a) == k:
-            cands[t] = np.linalg.solve(a, y)
-    if not cands:
-        return out
-    cols = TERMS + ["re78"]
-    order = list(cands)
-
-    def loss(arr):
-        xx, yy = arr[:, :k], arr[:, k]
-        res = []
-        for t in order:
-            r = yy - xx @ cands[t]
-            res.append(float(np.sum(r * (t - (r < 0)))))
-        return res
-    tot = L.batch_sum(d, cols, loss)
-    for j, t in enumerate(order):
-        if tot[j] < objective[t]:
-            out[t] = cands[t]
-    return out
-
-
-def _with_coefficients(d: DataFrame, betas: dict, k: int) -> DataFrame:
-    """One copy of each row per quantile, carrying that quantile's coefficients as literals."""
-    sets = [F.struct(F.lit(float(t)).alias("tau"), *[F.lit(float(b[i])).alias(f"b{i}") for i in range(k)])
-            for t, b in betas.items()]
-    return d.select("*", F.explode(F.array(*sets)).alias("__q")).select(
-        *d.columns, "__q.tau", *[f"__q.b{i}" for i in range(k)])
+    d = earnings_design(spark, data_dir)
+    fold = F.when(F.col("person_id") % 5 == 0, -1).otherwise(F.floor(F.col("person_id") % 25 / 5))
+    d = d.withColumn("fold", fold.cast("int")).cache()
+    try:
+        fits = fit_quantiles(d.where("fold > 0"), "re78", TERMS, (0.025, 0.975))
+        ends = [sum((F.lit(float(b)) * F.col(c) for b, c in zip(beta, TERMS)), F.lit(0.0)) for beta, _ in fits.values()]
+        calibration = d.where("fold = 0").select(F.greatest(ends[0] - F.col("re78"), F.lit(0.0)).alias("under"),
+                                                 F.greatest(F.col("re78") - ends[1], F.lit(0.0)).alias("over"))
+        m = calibration.count()
+        rank = -(-19 * (m + 1) // 20)
+        misses = [value_at_rank(calibration, c, rank - 1) if rank <= m else math.inf for c in ("under", "over")]
+    finally:
+        d.unpersist()
+    return d.where("fold = -1").select("person_id", "re78", (ends[0] - misses[0]).alias("low"),
+                                       (ends[1] + misses[1]).alias("high")) \
+        .withColumn("covered", F.col("re78").between(F.col("low"), F.col("high")))
+
+
+def interval_coverage(intervals: DataFrame) -> DataFrame:
+    """Share of rows inside their interval and mean width."""
+    return intervals.agg(F.count("*").alias("n"), F.avg(F.col("covered").cast("int")).alias("coverage"),
+                         F.avg(F.col("high") - F.col("low")).alias("mean_width"))
 
 
 def earnings_density(spark: SparkSession, data_dir: str, bins: int = 30, grid: int = 100) -> DataFrame:
