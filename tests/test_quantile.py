@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from estimark.operators.quantile import fit_quantiles
+from estimark.plans.earnings import earnings_quantile_conformal_intervals, interval_coverage
 
 
 def _check_loss(x, y, beta, tau):
@@ -27,3 +28,11 @@ def test_check_loss_is_minimal(spark, near_rows):
         best = min(_check_loss(x, y, b, tau) for b in vertices)
         assert objective == pytest.approx(_check_loss(x, y, beta, tau), rel=1e-9)
         assert best * (1 - 1e-9) <= objective <= best * (1 + 1e-7)
+
+
+def test_conformal_intervals_cover_most_persons(spark, sf01):
+    intervals = earnings_quantile_conformal_intervals(spark, sf01)
+    summary = interval_coverage(intervals).first()
+    assert summary.n == intervals.select("person_id").distinct().count()
+    assert summary.coverage >= 0.88
+    assert summary.mean_width > 0
