@@ -36,6 +36,10 @@ LENGTH = 400
 TRIGGER = 16
 #: Suffixes of a phrase that are compared in one row.
 LANES = 16
+#: Phrases that share their string with more than this many others are compared by one row per different suffix.
+COMMON = 2000
+#: Such rows that are written at once.
+ROWS = 1 << 16
 
 _BASE = 0xD6E8FEB86659FD93
 _PLACE = np.uint64(2 ** 30 - 1)
@@ -139,14 +143,26 @@ def _neighbours(batches):
         yield judged(held, before, False)
 
 
+def _lane_rows(key: np.ndarray, doc_id: np.ndarray, start: np.ndarray, lanes: np.ndarray) -> pa.RecordBatch:
+    raw, step = lanes.tobytes(), 8 * LANES
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key.view(np.int64)), pa.array(doc_id), pa.array(start.astype(np.int32)),
+         pa.array([raw[i:i + step] for i in range(0, len(raw), step)], pa.binary())],
+        ["key", "doc_id", "start", "lanes"])
+
+
 def _suffixes(length: int):
-    """Texts with their open phrases to rows of up to ``LANES`` suffix hashes at equal distances from the trigger."""
+    """Texts with their open phrases to rows of up to ``LANES`` suffix hashes at equal distances from the trigger.
+
+    Rows of ``common`` phrases meet only those of nearby texts.  Each of their different suffixes also gets a row of its
+    own, once for all these texts, which meets equal suffixes from elsewhere, so that a very common string fills no task.
+    """
     def suffixes(batches):
         for part in slices(batches):
             flat, bounds = flatten(part.column(1))
             lists = part.column(2)
             of_text = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
-            first, last, trigger, shared = (x.to_numpy() for x in lists.flatten().flatten())
+            first, last, trigger, shared, common = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
             n = (last - first + 1).astype(np.int64)
             phrase = np.repeat(np.arange(len(n)), n)
             start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[phrase]
@@ -158,13 +174,19 @@ def _suffixes(length: int):
             lanes = np.zeros((len(rows), LANES), np.uint64)
             lanes[inverse, away % LANES] = hashes
             own, group = rows >> 32, (rows & (2 ** 32 - 1))
-            raw, step = lanes.tobytes(), 8 * LANES
             key = mix(shared[own].view(np.uint64) + group.astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(part.column(0).to_numpy()[of_text[own]]),
-                 pa.array((trigger[own] - group * LANES).astype(np.int32)),
-                 pa.array([raw[i:i + step] for i in range(0, len(raw), step)], pa.binary())],
-                ["key", "doc_id", "start", "lanes"])
+            doc_id = part.column(0).to_numpy()[of_text]
+            single = np.flatnonzero(common[phrase])
+            code = mix(hashes[single] + mix(key[inverse[single]] + (away[single] % LANES).astype(np.uint64)))
+            code, head = np.unique(code, return_index=True)
+            single = single[head]
+            for i in range(0, len(single), ROWS):
+                some = single[i:i + ROWS]
+                alone = np.zeros((len(some), LANES), np.uint64)
+                alone[:, 0] = hashes[some]
+                yield _lane_rows(code[i:i + ROWS], doc_id[phrase[some]], start[some], alone)
+            key[common[own]] = mix(key[common[own]] + mix(doc_id[:1].view(np.uint64)))
+            yield _lane_rows(key, doc_id[own], trigger[own] - group * LANES, lanes)
     return suffixes
 
 
@@ -225,26 +247,36 @@ def _cut(length: int):
     return cut
 
 
+def judged_phrases(texts: DataFrame, length: int) -> DataFrame:
+    """Phrases of (doc_id, text) that repeat as a ``whole`` or are ``open``: they share a part with another."""
+    return (texts.mapInArrow(_parse(length), "doc_id long, first int, last int, trigger int, shared long, covered long, "
+                                             "place long, known boolean")
+            .repartition("place").sortWithinPartitions("shared", "covered")
+            .mapInArrow(_neighbours, "doc_id long, first int, last int, trigger int, shared long, whole boolean, "
+                                     "open boolean"))
+
+
+def open_suffixes(by_id: DataFrame, judged: DataFrame, length: int) -> DataFrame:
+    """Suffix hashes of the open phrases; equal suffixes that repeat have a ``key`` in common."""
+    phrases = judged.where("open")
+    common = phrases.groupBy("shared").count().where(F.col("count") > COMMON).select("shared", F.lit(True).alias("common"))
+    closer = phrases.join(F.broadcast(common), "shared", "left").repartition("doc_id").groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "last", "trigger", "shared", F.coalesce("common", F.lit(False)).alias("common")))
+        .alias("phrases"))
+    return by_id.join(closer.hint("merge"), "doc_id").mapInArrow(
+        _suffixes(length), "key long, doc_id long, start int, lanes binary")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and the ``kept`` bytes.
 
     Removes every byte of every ``length``-byte string that starts at more than one place of the corpus.
     """
     texts = ids_and_texts(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
-    found = (texts.mapInArrow(_parse(length), "doc_id long, first int, last int, trigger int, shared long, covered long, "
-                                                "place long, known boolean")
-             .repartition("place").sortWithinPartitions("shared", "covered")
-             .mapInArrow(_neighbours, "doc_id long, first int, last int, trigger int, shared long, whole boolean, "
-                                      "open boolean")
-             .repartition("doc_id"))
-    by_id = texts.repartition("doc_id")
-    closer = found.where("open").groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "last", "trigger", "shared")).alias("phrases"))
-    suffixes = (by_id.join(closer.hint("merge"), "doc_id")
-                .mapInArrow(_suffixes(length), "key long, doc_id long, start int, lanes binary")
-                .repartition("key").sortWithinPartitions("key")
+    judged, by_id = judged_phrases(texts, length), texts.repartition("doc_id")
+    suffixes = (open_suffixes(by_id, judged, length).repartition("key").sortWithinPartitions("key")
                 .mapInArrow(_repeated, "doc_id long, first int, last int"))
-    starts = found.where("whole").select("doc_id", "first", "last").union(suffixes)
+    starts = judged.where("whole").select("doc_id", "first", "last").repartition("doc_id").union(suffixes)
     starts = starts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
     return by_id.join(starts.hint("merge"), "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -112,6 +112,24 @@ def test_repeats_are_removed_as_by_comparing_all_strings(spark, length):
         brute_remove(rows, length)
 
 
+def test_a_very_common_passage_is_dealt_over_many_keys(spark, monkeypatch):
+    from estimark.llm import substrings
+    monkeypatch.setattr(substrings, "COMMON", 20)
+    passage = text(77, 40)
+    rows = [(i, f"{text(1000 + i, 20)} {passage} {text(5000 + i, 20)}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
+    try:
+        found = remove_repeats(docs, length=60).collect()
+        keyed = substrings.open_suffixes(docs, substrings.judged_phrases(docs, 60), 60)
+        largest = keyed.groupBy("key").count().agg({"count": "max"}).first()[0]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found) == \
+        brute_remove(rows, 60)
+    assert 1 < largest <= 50
+
+
 def test_stages_keep_columns_and_empty_tables_stay_empty(spark):
     docs = spark.createDataFrame(odd_rows(), SCHEMA).selectExpr("*", "1 as digest", "2 as component_id", "3 as keep_id")
     for stage in (drop_exact_duplicates, drop_near_duplicates):
