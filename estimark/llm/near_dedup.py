@@ -10,8 +10,9 @@ children, so that deep nodes lose no more similar pairs than shallow ones.
 Sketches only propose candidates.  The full sets of the proposed groups are then
 brought together and linked by their exact similarity, and the links' connected
 components are the groups of near duplicates.  Documents with equal sets take
-part as one.  No pair list is ever written: each group yields at most one link
-per member.
+part as one.  What is too large for one task is compared in blocks, first with its
+smallest id, then whatever is not yet connected with all the rest.  No pair list is
+ever written: each block yields at most one link per member.
 
 Defined results: text is split at ASCII blanks after folding A-Z; a text with
 fewer words than a run is one run; null, empty and blank texts have an empty set
@@ -32,7 +33,7 @@ from estimark.llm.components import connected_components
 
 ORDERS = 64
 TREES = 16
-#: Larger nodes and groups branch again instead of being compared exhaustively.
+#: Larger nodes branch again or are compared in blocks; the size counts for full sets only.
 NODE_DOCS = 2000
 NODE_SHINGLES = 4_000_000
 #: Up to this many ids are sent to every task; more are joined by shuffling.
@@ -172,35 +173,86 @@ def _by_node(members: DataFrame, data: DataFrame, linked) -> DataFrame:
             .mapInArrow(_linked_groups(linked), "a long, b long"))
 
 
-def _branch(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Grow the trees: small nodes as (doc_id, node), and pairs (a, b) whose signatures agree throughout."""
+def _branch(sets: DataFrame, percent: int) -> DataFrame:
+    """Grow the trees to leaves (doc_id, node).
+
+    A leaf is a node with few documents, or with few that differ from its smallest id: more branching would hardly divide
+    the others, but part them from texts that are similar to one of them only.
+    """
     token = lambda order: F.expr(f"substring(signature, 1 + 4 * pmod({order}, {ORDERS}), 4)")
+    alike = F.expr(f"size(filter(sequence(1, {ORDERS}), i -> substring(sketch, i, 1) = substring(head, i, 1)))")
     rows = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
-        "doc_id", "tree", "n_shingles", F.xxhash64("tree", token("tree")).alias("node"))
-    leaves = pairs = None
+        "doc_id", "tree", F.xxhash64("tree", token("tree")).alias("node"))
+    leaves = None
     depth, twice = 0, int(100 * (100 / percent - 1))
     while True:
-        nodes = rows.groupBy("node").agg(
-            F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
-        rows = cut_lineage(rows.join(nodes, "node").drop("n_shingles"))
-        small = (F.col("n") <= NODE_DOCS) & (F.col("total") <= NODE_SHINGLES)
-        found = rows.where(small).select("doc_id", "node")
+        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).where("n > 1")
+        rows = cut_lineage(rows.join(nodes, "node"))
+        found = rows.where(F.col("n") <= NODE_DOCS).select("doc_id", "node")
         leaves = found if leaves is None else leaves.union(found)
-        large = rows.where(~small)
+        large = rows.where(F.col("n") > NODE_DOCS)
         if large.isEmpty():
-            return leaves, pairs
-        large = large.join(sets, "doc_id").select("doc_id", "tree", "node", "signature", "n_shingles")
-        heads = large.groupBy("node", "tree", "signature").agg(
-            F.min(F.struct("doc_id", "n_shingles")).alias("least")).select(
-            "node", "tree", "signature", F.col("least.doc_id").alias("head"), F.col("least.n_shingles").alias("n_shingles"))
-        same = large.drop("n_shingles").join(heads, ["node", "tree", "signature"]).where("doc_id > head").select(
-            F.col("doc_id").alias("a"), F.col("head").alias("b"))
-        pairs = same if pairs is None else pairs.union(same)
+            return leaves
+        heads = large.where("doc_id = least").join(sets, "doc_id").select("node", F.col("sketch").alias("head"))
+        large = large.join(sets, "doc_id")
+        close = cut_lineage(large.join(F.broadcast(heads), "node").groupBy("node").agg(
+            F.count_if(100 * alike < percent * ORDERS).alias("apart")).where(F.col("apart") <= NODE_DOCS).select("node"))
+        leaves = leaves.union(rows.join(F.broadcast(close), "node", "left_semi").select("doc_id", "node"))
         depth += 1
+        if depth == ORDERS:  # hash orders come again, which parts no more pairs
+            twice = 0
         step = F.when(F.pmod("node", F.lit(100)) < twice, F.array(F.lit(0), F.lit(8))).otherwise(F.array(F.lit(0)))
-        rows = heads.withColumn("step", F.explode(step)).withColumn("order", F.col("tree") + 17 * depth + F.col("step"))
-        rows = rows.select(F.col("head").alias("doc_id"), "tree", "n_shingles",
-                           F.xxhash64("node", "order", token("order")).alias("node")).distinct()
+        rows = large.join(F.broadcast(close), "node", "left_anti").withColumn("step", F.explode(step)).withColumn(
+            "order", F.col("tree") + 17 * depth + F.col("step"))
+        rows = rows.select("doc_id", "tree", F.xxhash64("node", "order", token("order")).alias("node"))
+
+
+def _blocks(n, total):
+    """Number of blocks of which any two are small enough to be compared in one task."""
+    return F.greatest(F.lit(1), F.ceil(2 * n / NODE_DOCS), F.ceil(2 * total / NODE_SHINGLES)).cast("int")
+
+
+def _left_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Blocks (doc_id, node) that bring together what may still link two components of a node.
+
+    Documents outside a node's largest component meet each other and all the rest.
+    """
+    rows = cut_lineage(members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")))
+    main = rows.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("most")).where("parts > 1").select(
+        "node", F.col("most.component").alias("main"))
+    rows = rows.join(F.broadcast(main), "node").withColumn("apart", F.col("component") != F.col("main"))
+    count = lambda side: _blocks(F.count_if(side), F.sum(F.when(side, F.col("size")).otherwise(0)))
+    sizes = rows.groupBy("node").agg(count(~F.col("apart")).alias("p"), count(F.col("apart")).alias("q"))
+    return rows.join(F.broadcast(sizes), "node").withColumn(
+        "own", F.expr("CAST(1 + pmod(xxhash64(doc_id), IF(apart, q, p)) AS int)")).select("doc_id", F.explode(F.expr("""
+        IF(apart, concat(transform(sequence(1, p), i -> xxhash64(node, i, own)),
+                         transform(filter(sequence(1, q), j -> j != own),
+                                   j -> xxhash64(node, 'apart', least(j, own), greatest(j, own)))),
+           transform(sequence(1, q), j -> xxhash64(node, own, j)))""")).alias("node"))
+
+
+def _linked_components(members: DataFrame, data, linked) -> DataFrame:
+    """Components (id, component) of the links within nodes of any size.
+
+    ``members`` has doc_id, node and size, and ``data`` gives what to compare for some of them.  Large nodes are cut into
+    blocks that share the smallest id; then only what these leave unconnected is compared across blocks.
+    """
+    n, total = F.count("*"), F.sum("size")
+    large = cut_lineage(members.groupBy("node").agg(
+        F.min("doc_id").alias("least"), _blocks(n, total).alias("blocks"), n.alias("n"), total.alias("total")).where(
+        (F.col("n") > NODE_DOCS) | (F.col("total") > NODE_SHINGLES)).select("node", "least", "blocks"))
+    blocks = members.join(F.broadcast(large), "node", "left").select("doc_id", F.explode(F.expr("""
+        CASE WHEN blocks IS NULL THEN array(node)
+             WHEN doc_id = least THEN transform(sequence(1, blocks), i -> xxhash64(node, i))
+             ELSE array(xxhash64(node, CAST(1 + pmod(xxhash64(doc_id), blocks) AS int))) END""")).alias("node"))
+    found = cut_lineage(_by_node(blocks, data(blocks), linked))
+    components = connected_components(found)
+    if large.isEmpty():
+        return components
+    left = cut_lineage(_left_pairs(members.join(F.broadcast(large), "node", "left_semi"), components))
+    return components if left.isEmpty() else connected_components(found.union(_by_node(left, data(left), linked)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
@@ -216,26 +268,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = cut_lineage(signed.where("n_shingles > 0").groupBy(*same).agg(
         F.min(F.struct("doc_id", "signature", "sketch")).alias("head")).select("head.*", *same))
 
-    leaves, pairs = _branch(sets, percent)
-    proposed = _by_node(leaves, sets.select("doc_id", "sketch"), _sketch_links(percent))
-    groups = connected_components(proposed if pairs is None else proposed.union(pairs))
+    def full(members: DataFrame) -> DataFrame:
+        ids = members.select("doc_id").distinct()
+        ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+        return texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(k), "doc_id long, tokens binary")
+
+    leaves = _branch(sets, percent)
+    groups = _linked_components(leaves.withColumn("size", F.lit(0)), lambda _: sets.select("doc_id", "sketch"),
+                                _sketch_links(percent))
     sized = groups.join(sets.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     total = sized.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     groups = cut_lineage(sized.join(total, "component").select(
-        F.col("id").alias("doc_id"), F.col("component").alias("node"),
+        F.col("id").alias("doc_id"), F.col("component").alias("node"), F.col("n_shingles").alias("size"),
         ((F.col("n") <= NODE_DOCS) & (F.col("total") <= NODE_SHINGLES)).alias("small")))
 
-    members = groups.where("small").select("doc_id", "node")
-    large = groups.where("not small").select("doc_id")
+    members = groups.where("small").select("doc_id", "node", "size")
+    large = groups.where("not small").select("doc_id", F.col("node").alias("group"), "size")
     if not large.isEmpty():  # such a group is checked node by node instead
-        members = members.union(leaves.join(large, "doc_id", "left_semi"))
-        if pairs is not None:
-            pair = pairs.distinct().withColumn("node", F.xxhash64("a", "b"))
-            members = members.union(pair.select("a", "node")).union(pair.select("b", "node"))
-    ids = groups.select("doc_id").distinct()
-    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-    full = texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(k), "doc_id long, tokens binary")
-    linked = connected_components(_by_node(members, full, _set_links(percent)))
+        members = members.union(leaves.join(large, "doc_id").select(
+            "doc_id", F.xxhash64("group", "node").alias("node"), "size"))
+    linked = _linked_components(members, full, _set_links(percent))
 
     by_set = sets.join(linked, sets["doc_id"] == linked["id"], "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))

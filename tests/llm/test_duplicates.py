@@ -79,6 +79,24 @@ def test_near_duplicates_in_nodes_too_large_to_compare(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_components(rows, 80)
 
 
+def test_near_duplicates_of_one_of_many_almost_equal_texts(spark, monkeypatch):
+    from estimark.llm import near_dedup
+    monkeypatch.setattr(near_dedup, "NODE_DOCS", 6)
+    base = text(3, 600).split()
+    rows = [(0, " ".join(base))]
+    for i in range(1, 13):
+        own = list(base)
+        own[40 * i] = f"one{i}"
+        rows.append((i, " ".join(own)))
+        for j in range(9):  # as many changes as leave a link to this text, but to no other
+            own[60 * j + 40 * i % 60 + 10] = f"more{i}"
+        rows.append((100 + i, " ".join(own)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    want = brute_components(rows, 85)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == want
+    assert all(label == 0 for _, label in want.values())
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 300).selectExpr("id as a", "id - 1 as b").union(spark.createDataFrame([(900, 905)], "a long, b long"))
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
