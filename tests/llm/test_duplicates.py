@@ -97,6 +97,20 @@ def test_near_duplicates_of_one_of_many_almost_equal_texts(spark, monkeypatch):
     assert all(label == 0 for _, label in want.values())
 
 
+def test_near_duplicates_with_more_runs_than_fit_a_task(spark, monkeypatch):
+    from estimark.llm import near_dedup
+    monkeypatch.setattr(near_dedup, "NODE_SHINGLES", 100)
+    rows = []
+    for i in range(12):
+        own = text(300 + i, 200).split()
+        rows.append((i, " ".join(own)))
+        for j in range(3):
+            own[50 * j + 20] = "changed"
+        rows.append((100 + i, " ".join(own)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 100 for i, _ in rows}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 300).selectExpr("id as a", "id - 1 as b").union(spark.createDataFrame([(900, 905)], "a long, b long"))
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
