@@ -27,17 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estimark.llm import linking
 from estimark.llm.batches import (cut_lineage, flatten, ids_and_texts, mix, read_documents, run_hashes, seeds,
                                   slices, word_hashes, word_starts)
-from estimark.llm.components import connected_components
+from estimark.llm.linking import linked_components, sent_if_small
 
 ORDERS = 64
 TREES = 16
-#: Larger nodes branch again or are compared in blocks; the size counts for full sets only.
-NODE_DOCS = 2000
-NODE_SHINGLES = 4_000_000
-#: Up to this many ids are sent to every task; more are joined by shuffling.
-SENT_IDS = 500_000
 
 _ORDER_SEEDS = seeds(ORDERS, 11)
 
@@ -93,49 +89,6 @@ def _sets(k: int):
     return sets
 
 
-def _linked_groups(linked):
-    """Rows (node, doc_id, data) sorted by node to links from each member to the smallest of its component.
-
-    ``linked(data)`` prepares a node and returns a function that tells which of some members link to one.
-    """
-    def links(batches):
-        node, ids, data = None, [], []
-        for batch in batches:
-            out = []
-            for key, doc_id, x in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != node:
-                    out += _components(ids, data, linked)
-                    node, ids, data = key, [], []
-                ids.append(doc_id)
-                data.append(x)
-            yield _links(out)
-        yield _links(_components(ids, data, linked))
-    return links
-
-
-def _links(rows) -> pa.RecordBatch:
-    a, b = zip(*rows) if rows else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-
-def _components(ids: list[int], data: list[bytes], linked) -> list[tuple[int, int]]:
-    if len(ids) < 2:
-        return []
-    near, left, out = linked(data), np.arange(len(ids)), []
-    while len(left) > 1:
-        queue, left = [left[0]], left[1:]
-        for x in queue:  # grows while it is read
-            if not len(left):
-                break
-            hit = near(x, left)
-            queue.extend(left[hit].tolist())
-            left = left[~hit]
-        members = [ids[i] for i in queue]
-        head = min(members)
-        out += [(i, head) for i in members if i != head]
-    return out
-
-
 def _sketch_links(percent: int):
     share = percent / 100
     least = share * ORDERS - 5 * (ORDERS * share * (1 - share)) ** 0.5
@@ -167,12 +120,6 @@ def _set_links(percent: int):
     return linked
 
 
-def _by_node(members: DataFrame, data: DataFrame, linked) -> DataFrame:
-    rows = members.join(data, "doc_id").toDF("doc_id", "node", "data").select("node", "doc_id", "data")
-    return (rows.repartition("node").sortWithinPartitions("node", "doc_id")
-            .mapInArrow(_linked_groups(linked), "a long, b long"))
-
-
 def _branch(sets: DataFrame, percent: int) -> DataFrame:
     """Grow the trees to leaves (doc_id, node).
 
@@ -188,73 +135,25 @@ def _branch(sets: DataFrame, percent: int) -> DataFrame:
     while True:
         nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).where("n > 1")
         rows = cut_lineage(rows.join(nodes, "node"))
-        found = rows.where(F.col("n") <= NODE_DOCS).select("doc_id", "node")
+        found = rows.where(F.col("n") <= linking.NODE_DOCS).select("doc_id", "node")
         leaves = found if leaves is None else leaves.union(found)
-        large = rows.where(F.col("n") > NODE_DOCS)
+        large = rows.where(F.col("n") > linking.NODE_DOCS)
         if large.isEmpty():
             return leaves
         heads = large.where("doc_id = least").join(sets, "doc_id").select("node", F.col("sketch").alias("head"))
         large = large.join(sets, "doc_id")
-        close = cut_lineage(large.join(F.broadcast(heads), "node").groupBy("node").agg(
-            F.count_if(100 * alike < percent * ORDERS).alias("apart")).where(F.col("apart") <= NODE_DOCS).select("node"))
-        leaves = leaves.union(rows.join(F.broadcast(close), "node", "left_semi").select("doc_id", "node"))
+        close = sent_if_small(cut_lineage(large.join(sent_if_small(cut_lineage(heads)), "node").groupBy("node").agg(
+            F.count_if(100 * alike < percent * ORDERS).alias("apart")).where(F.col("apart") <= linking.NODE_DOCS).select("node")))
+        leaves = leaves.union(rows.join(close, "node", "left_semi").select("doc_id", "node"))
         depth += 1
         if depth == ORDERS:  # hash orders come again, which parts no more pairs
             twice = 0
         step = F.when(F.pmod("node", F.lit(100)) < twice, F.array(F.lit(0), F.lit(8))).otherwise(F.array(F.lit(0)))
-        rows = large.join(F.broadcast(close), "node", "left_anti").withColumn("step", F.explode(step)).withColumn(
+        rows = large.join(close, "node", "left_anti").withColumn("step", F.explode(step)).withColumn(
             "order", F.col("tree") + 17 * depth + F.col("step"))
         rows = rows.select("doc_id", "tree", F.xxhash64("node", "order", token("order")).alias("node"))
 
 
-def _blocks(n, total):
-    """Number of blocks of which any two are small enough to be compared in one task."""
-    return F.greatest(F.lit(1), F.ceil(2 * n / NODE_DOCS), F.ceil(2 * total / NODE_SHINGLES)).cast("int")
-
-
-def _left_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Blocks (doc_id, node) that bring together what may still link two components of a node.
-
-    Documents outside a node's largest component meet each other and all the rest.
-    """
-    rows = cut_lineage(members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")))
-    main = rows.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
-        F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("most")).where("parts > 1").select(
-        "node", F.col("most.component").alias("main"))
-    rows = rows.join(F.broadcast(main), "node").withColumn("apart", F.col("component") != F.col("main"))
-    count = lambda side: _blocks(F.count_if(side), F.sum(F.when(side, F.col("size")).otherwise(0)))
-    sizes = rows.groupBy("node").agg(count(~F.col("apart")).alias("p"), count(F.col("apart")).alias("q"))
-    return rows.join(F.broadcast(sizes), "node").withColumn(
-        "own", F.expr("CAST(1 + pmod(xxhash64(doc_id), IF(apart, q, p)) AS int)")).select("doc_id", F.explode(F.expr("""
-        IF(apart, concat(transform(sequence(1, p), i -> xxhash64(node, i, own)),
-                         transform(filter(sequence(1, q), j -> j != own),
-                                   j -> xxhash64(node, 'apart', least(j, own), greatest(j, own)))),
-           transform(sequence(1, q), j -> xxhash64(node, own, j)))""")).alias("node"))
-
-
-def _linked_components(members: DataFrame, data, linked) -> DataFrame:
-    """Components (id, component) of the links within nodes of any size.
-
-    ``members`` has doc_id, node and size, and ``data`` gives what to compare for some of them.  Large nodes are cut into
-    blocks that share the smallest id; then only what these leave unconnected is compared across blocks.
-    """
-    n, total = F.count("*"), F.sum("size")
-    large = cut_lineage(members.groupBy("node").agg(
-        F.min("doc_id").alias("least"), _blocks(n, total).alias("blocks"), n.alias("n"), total.alias("total")).where(
-        (F.col("n") > NODE_DOCS) | (F.col("total") > NODE_SHINGLES)).select("node", "least", "blocks"))
-    blocks = members.join(F.broadcast(large), "node", "left").select("doc_id", F.explode(F.expr("""
-        CASE WHEN blocks IS NULL THEN array(node)
-             WHEN doc_id = least THEN transform(sequence(1, blocks), i -> xxhash64(node, i))
-             ELSE array(xxhash64(node, CAST(1 + pmod(xxhash64(doc_id), blocks) AS int))) END""")).alias("node"))
-    found = cut_lineage(_by_node(blocks, data(blocks), linked))
-    components = connected_components(found)
-    if large.isEmpty():
-        return components
-    left = cut_lineage(_left_pairs(members.join(F.broadcast(large), "node", "left_semi"), components))
-    return components if left.isEmpty() else connected_components(found.union(_by_node(left, data(left), linked)))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
                     k: int = 5) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id reachable over links.
@@ -269,25 +168,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(F.struct("doc_id", "signature", "sketch")).alias("head")).select("head.*", *same))
 
     def full(members: DataFrame) -> DataFrame:
-        ids = members.select("doc_id").distinct()
-        ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+        ids = sent_if_small(members.select("doc_id").distinct())
         return texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(k), "doc_id long, tokens binary")
 
     leaves = _branch(sets, percent)
-    groups = _linked_components(leaves.withColumn("size", F.lit(0)), lambda _: sets.select("doc_id", "sketch"),
+    groups = linked_components(leaves.withColumn("size", F.lit(0)), lambda _: sets.select("doc_id", "sketch"),
                                 _sketch_links(percent))
     sized = groups.join(sets.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     total = sized.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     groups = cut_lineage(sized.join(total, "component").select(
         F.col("id").alias("doc_id"), F.col("component").alias("node"), F.col("n_shingles").alias("size"),
-        ((F.col("n") <= NODE_DOCS) & (F.col("total") <= NODE_SHINGLES)).alias("small")))
+        ((F.col("n") <= linking.NODE_DOCS) & (F.col("total") <= linking.NODE_SIZE)).alias("small")))
 
     members = groups.where("small").select("doc_id", "node", "size")
     large = groups.where("not small").select("doc_id", F.col("node").alias("group"), "size")
     if not large.isEmpty():  # such a group is checked node by node instead
         members = members.union(leaves.join(large, "doc_id").select(
             "doc_id", F.xxhash64("group", "node").alias("node"), "size"))
-    linked = _linked_components(members, full, _set_links(percent))
+    linked = linked_components(members, full, _set_links(percent))
 
     by_set = sets.join(linked, sets["doc_id"] == linked["id"], "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))

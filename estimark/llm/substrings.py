@@ -260,7 +260,7 @@ def open_suffixes(by_id: DataFrame, judged: DataFrame, length: int) -> DataFrame
     """Suffix hashes of the open phrases; equal suffixes that repeat have a ``key`` in common."""
     phrases = judged.where("open")
     common = phrases.groupBy("shared").count().where(F.col("count") > COMMON).select("shared", F.lit(True).alias("common"))
-    closer = phrases.join(F.broadcast(common), "shared", "left").repartition("doc_id").groupBy("doc_id").agg(
+    closer = phrases.join(common, "shared", "left").repartition("doc_id").groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last", "trigger", "shared", F.coalesce("common", F.lit(False)).alias("common")))
         .alias("phrases"))
     return by_id.join(closer.hint("merge"), "doc_id").mapInArrow(

@@ -72,16 +72,16 @@ def test_near_duplicates_match_all_pairs(spark, percent):
 
 
 def test_near_duplicates_in_nodes_too_large_to_compare(spark, monkeypatch):
-    from estimark.llm import near_dedup
-    monkeypatch.setattr(near_dedup, "NODE_DOCS", 6)
+    from estimark.llm import linking
+    monkeypatch.setattr(linking, "NODE_DOCS", 6)
     rows = near_rows()
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_components(rows, 80)
 
 
 def test_near_duplicates_of_one_of_many_almost_equal_texts(spark, monkeypatch):
-    from estimark.llm import near_dedup
-    monkeypatch.setattr(near_dedup, "NODE_DOCS", 6)
+    from estimark.llm import linking
+    monkeypatch.setattr(linking, "NODE_DOCS", 6)
     base = text(3, 600).split()
     rows = [(0, " ".join(base))]
     for i in range(1, 13):
@@ -98,8 +98,8 @@ def test_near_duplicates_of_one_of_many_almost_equal_texts(spark, monkeypatch):
 
 
 def test_near_duplicates_with_more_runs_than_fit_a_task(spark, monkeypatch):
-    from estimark.llm import near_dedup
-    monkeypatch.setattr(near_dedup, "NODE_SHINGLES", 100)
+    from estimark.llm import linking
+    monkeypatch.setattr(linking, "NODE_SIZE", 100)
     rows = []
     for i in range(12):
         own = text(300 + i, 200).split()
