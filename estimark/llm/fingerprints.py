@@ -1,124 +1,84 @@
 """Document fingerprints from a Merkle tree over paragraphs and sections.
 
-A text's paragraphs are its lines; each is cut into pieces of ``PIECE``
-characters (a short line into finer ones), whose digests are the leaves.  A paragraph's digest covers its
-pieces, a section's the digests of ``SECTION`` paragraphs, and the root all
-sections.  Equal roots mean equal texts; where roots differ, following the
-differing branches down locates the edit.  The fingerprint is the root followed
-by the start of every leaf digest, so two fingerprints alone tell how much two
-texts share.
+A text's paragraphs are its lines.  Each is cut into pieces of a few words where the
+words themselves say so, by their hashes, so an insertion moves no other border.  The
+pieces' digests are the leaves; a paragraph's digest covers its pieces, a section's a
+few paragraphs, again cut by content, and the root all sections.  Equal roots mean
+equal texts; where roots differ, only sections without an equal are searched for edits.
+The fingerprint is the root followed by the ``LEAVES`` least leaf digests, which are a
+fair sample of a long text, so two fingerprints alone tell how much two texts share.
 
 Everything is built from Spark's column functions.
 
-Defined results: a null text counts as empty and has one empty paragraph; rows
-without an id are left out; rows that repeat an id follow each other in text
-order; an empty table gives an empty result.
+Defined results: a null text counts as empty and has one empty paragraph; helper columns
+are named so that they don't clash with those of the table; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estimark.llm.batches import ids_and_texts, read_documents
+#: A word with the blank after it, a number, or any other single character.
+TOKEN = r"(?s)\p{IsLatin}{1,64} ?|[0-9]{1,64} ?|."
+#: One in so many tokens ends a piece, and one in so many paragraphs a section.
+PIECE, SECTION = 4, 8
+#: Leaves of a fingerprint at most, and hexadecimal digits of each.
+LEAVES, KEPT = 256, 6
+_END = "\x00\x01"
 
-PIECE = 48
-SHORT_PIECE = 8
-SHORT_LINE = 96
-SECTION = 8
-#: Hexadecimal digits of each leaf digest that a fingerprint keeps.
-KEPT = 8
+
+def _cut(parts: Column, one_in: int) -> Column:
+    """Join ``parts`` and cut after those whose hash is divisible by ``one_in``."""
+    ends = lambda part: F.pmod(F.xxhash64(part), F.lit(one_in)) == 0
+    marked = F.transform(parts, lambda part: F.when(ends(part), F.concat(part, F.lit(_END))).otherwise(part))
+    return F.filter(F.split(F.array_join(marked, ""), f"(?<={_END})"), lambda piece: piece != "")
 
 
 def piece_digests(text: Column) -> Column:
     """The tree's leaves: an array of piece digests for every paragraph."""
-    cut = lambda line, size: F.regexp_extract_all(line, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
-    pieces = lambda line: F.when(F.length(line) <= SHORT_LINE, cut(line, SHORT_PIECE)).otherwise(cut(line, PIECE))
-    return F.transform(F.split(text, "\n", -1), lambda line: F.transform(pieces(line), lambda piece: F.md5(piece)))
+    return F.transform(F.split(text, "\n", -1), lambda line: F.transform(
+        _cut(F.regexp_extract_all(line, F.lit(TOKEN), F.lit(0)), PIECE), lambda piece: F.md5(piece)))
 
 
 def paragraph_digests(pieces: Column) -> Column:
     return F.transform(pieces, lambda own: F.md5(F.array_join(own, "")))
 
 
-def section_digests(paragraphs: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(paragraphs), F.lit(1)), F.lit(SECTION))
-    return F.transform(starts, lambda at: F.md5(F.array_join(F.slice(paragraphs, at, SECTION), "")))
-
-
 def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
-    """Add the column ``name``: the root digest, a colon, and the start of every piece's digest in order."""
-    tree = docs.withColumn("_pieces", piece_digests(F.coalesce(text_col, F.lit(""))))
-    tree = tree.withColumn("_paragraphs", paragraph_digests(F.col("_pieces")))
-    root = F.sha2(F.array_join(section_digests(F.col("_paragraphs")), ""), 256)
-    leaves = F.array_join(F.transform(F.flatten("_pieces"), lambda x: F.substring(x, 1, KEPT)), "")
-    return tree.withColumn(name, F.concat(root, F.lit(":"), leaves)).drop("_pieces", "_paragraphs")
+    """Add the column ``name``: the root digest, a colon, and the least leaf digests in ascending order."""
+    tree = docs.withColumn("_tree_pieces", piece_digests(F.coalesce(text_col, F.lit(""))))
+    sections = F.transform(_cut(paragraph_digests(F.col("_tree_pieces")), SECTION), lambda section: F.md5(section))
+    leaves = F.transform(F.flatten("_tree_pieces"), lambda digest: F.substring(digest, 1, KEPT))
+    least = F.slice(F.array_sort(F.array_distinct(leaves)), 1, LEAVES)
+    return tree.withColumn(name, F.concat(F.sha2(F.array_join(sections, ""), 256), F.lit(":"), F.array_join(least, ""))).drop(
+        "_tree_pieces")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Twice the distinct pieces that two fingerprints share over the pieces of both, 1 for equal roots."""
+    """Twice the distinct pieces that two texts share over the pieces of both, 1 for equal roots.
+
+    Long texts are judged by the least leaves of both together, which either fingerprint would hold.
+    """
     leaves = lambda c: F.regexp_extract_all(F.substring_index(c, ":", -1), F.lit(f".{{{KEPT}}}"), F.lit(0))
-    both = F.size(F.array_intersect(leaves(a), leaves(b)))
-    either = F.size(F.array_union(leaves(a), leaves(b)))
+    whole = (F.size(leaves(a)) < LEAVES) & (F.size(leaves(b)) < LEAVES)
+    either = F.slice(F.array_sort(F.array_union(leaves(a), leaves(b))), F.lit(1), F.when(whole, 2 * LEAVES).otherwise(LEAVES))
+    both = F.size(F.array_intersect(either, F.array_intersect(leaves(a), leaves(b))))
     same = F.substring_index(a, ":", 1) == F.substring_index(b, ":", 1)
-    return F.when(same, F.lit(1.0)).otherwise(F.coalesce(2 * both / F.nullif(both + either, F.lit(0)), F.lit(0.0)))
+    return F.when(same, F.lit(1.0)).otherwise(F.coalesce(2 * both / F.nullif(both + F.size(either), F.lit(0)), F.lit(0.0)))
 
 
 def edited_paragraphs(texts: DataFrame, old_col: str, new_col: str) -> DataFrame:
-    """Add ``edited``: numbers, from 0, of the paragraphs in which two columns of texts differ.
-
-    Only sections whose digests differ are searched.
-    """
+    """Add ``edited`` and ``removed``: numbers, from 0, of new paragraphs that the old text lacks, and the reverse."""
     trees = texts
     for side, column in (("_old", old_col), ("_new", new_col)):
-        trees = trees.withColumn(side, paragraph_digests(piece_digests(F.coalesce(column, F.lit("")))))
-        trees = trees.withColumn(f"{side}_sections", section_digests(F.col(side)))
-    count = F.greatest(F.size("_old_sections"), F.size("_new_sections"))
-    sections = F.filter(F.sequence(F.lit(0), count - 1), lambda i: ~F.get("_old_sections", i).eqNullSafe(
-        F.get("_new_sections", i)))
-    inside = F.flatten(F.transform(sections, lambda i: F.sequence(i * SECTION, i * SECTION + SECTION - 1)))
-    edited = F.filter(inside, lambda i: ~F.get("_old", i).eqNullSafe(F.get("_new", i)))
-    return trees.withColumn("edited", edited).select(*texts.columns, "edited")
-
-
-def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
-    """Add ``next_<column>`` from the row that follows by id; the first row follows the last.
-
-    Ids are cut into ranges, one a shuffle partition, at ids that a hash picks.  The row that starts a range is also
-    sent to the range before it, so every row finds its successor without a global order.
-    """
-    spark = docs.sparkSession
-    ids = docs.select(id_col)
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    every = max(1, ids.count() // (ranges * 16))
-    picked = sorted(r[0] for r in ids.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0).distinct().collect())
-    first = ids.agg(F.min(id_col)).first()[0]
-    starts = sorted({first, *picked[::max(1, -(-len(picked) // ranges))]} - {None})
-    if not starts:
-        return docs.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
-    at = F.size(F.filter(F.array(*map(F.lit, starts)), lambda start: start <= F.col(id_col))) - 1
-    rows = docs.withColumn("_range", at)
-    before = F.pmod(F.col("_range") - 1, F.lit(len(starts)))
-    copies = F.when(F.col(id_col).isin(starts), F.array(
-        F.struct(F.col("_range").alias("at"), F.lit(False).alias("copy")),
-        F.struct(before.alias("at"), F.lit(True).alias("copy")))).otherwise(
-        F.array(F.struct(F.col("_range").alias("at"), F.lit(False).alias("copy"))))
-    rows = rows.withColumn("_place", F.explode(copies)).select("*", "_place.at", "_place.copy")
-    order = W.partitionBy("at").orderBy("copy", id_col, *columns)
-    rows = rows.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns)).where("not copy")
-    return rows.drop("_range", "_place", "at", "copy")
-
-
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document and of a copy whose last quarter comes from the next document, and their likeness."""
-    docs = ids_and_texts(read_documents(spark, data_dir)).withColumn("text", F.coalesce("text", F.lit("")))
-    docs = with_next(with_fingerprint(docs, "text", "fingerprint"), ["text", "fingerprint"])
-    docs = docs.withColumn("n_chars", F.length("text").cast("long")).withColumn(
-        "cut", F.floor(F.col("n_chars") / 4).cast("int"))
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - F.col("cut")),
-                      F.substring("next_text", F.lit(1), F.col("cut")))
-    docs = with_fingerprint(docs.withColumn("edited", edited), "edited", "edited_fingerprint")
-    return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                       "edited_fingerprint", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                       likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        trees = trees.withColumn(f"{side}_paragraphs", paragraph_digests(piece_digests(F.coalesce(column, F.lit("")))))
+        trees = trees.withColumn(f"{side}_sections", _cut(F.col(f"{side}_paragraphs"), SECTION))
+
+    def missing(side: str, other: str) -> Column:
+        changed = F.array_join(F.array_except(f"{side}_sections", f"{other}_sections"), "")
+        paragraphs = F.array_except(F.filter(f"{side}_paragraphs", lambda p: F.contains(changed, p)), F.col(f"{other}_paragraphs"))
+        numbers = F.sequence(F.lit(0), F.size(f"{side}_paragraphs") - 1)
+        return F.filter(numbers, lambda i: F.array_contains(paragraphs, F.get(f"{side}_paragraphs", i)))
+    return trees.select(*texts.columns, missing("_new", "_old").alias("edited"), missing("_old", "_new").alias("removed"))

@@ -92,34 +92,31 @@ def test_licence_phrases_match_a_word_by_word_search(spark):
     assert licenses.license_spans(documents(spark, texts).limit(0)).count() == 0
 
 
+def nearness(spark, pairs):
+    docs = spark.createDataFrame(pairs, "a string, b string")
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(docs, "a", "x"), "b", "y")
+    return [r["n"] for r in both.select(fingerprints.likeness(F.col("x"), F.col("y")).alias("n")).collect()]
+
+
 def test_fingerprints_follow_edits(spark):
     texts = ["\n".join(text(10 * i + j, 30) for j in range(20)) for i in range(3)]
-    changed = texts[0].split("\n")
-    changed[13] = "something else"
-    docs = spark.createDataFrame([(1, texts[0], "\n".join(changed)), (2, texts[1], texts[1]), (3, None, ""), (4, "", "a")],
+    lines = texts[0].split("\n")
+    changed, more = [*lines[:13], "something else", *lines[14:]], [*lines[:5], "a new line", *lines[5:]]
+    docs = spark.createDataFrame([(1, texts[0], "\n".join(changed)), (2, texts[1], texts[1]), (3, None, ""), (4, "", "a"),
+                                  (5, texts[0], "\n".join(more)), (6, texts[0], "\n".join(lines[2:]))],
                                  "doc_id long, a string, b string")
-    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(docs, "a", "x"), "b", "y")
-    near = {r["doc_id"]: r["n"] for r in both.select("doc_id", fingerprints.likeness(F.col("x"), F.col("y")).alias("n")).collect()}
-    assert 0.9 < near[1] < 1 and near[2] == near[3] == 1 and near[4] == 0
-    edited = {r["doc_id"]: r["edited"] for r in fingerprints.edited_paragraphs(docs, "a", "b").collect()}
-    assert edited == {1: [13], 2: [], 3: [], 4: [0]}
-
-
-def test_every_row_finds_the_next_by_id(spark):
-    for n in (1, 2, 999):
-        rows = sorted({i * i * 7919 % 100_003 for i in range(n)})
-        docs = spark.createDataFrame([(i, str(i)) for i in rows], "doc_id long, text string").repartition(5)
-        found = {r["doc_id"]: r["next_text"] for r in fingerprints.with_next(docs, ["text"]).collect()}
-        assert found == {a: str(b) for a, b in zip(rows, rows[1:] + rows[:1])}
-    assert fingerprints.with_next(docs.limit(0), ["text"]).count() == 0
-
-
-def test_digest_of_a_text_with_its_last_quarter_replaced(spark, tmp_path):
-    rows = sorted((r for r in odd_rows() if r[0] != 13), key=lambda r: r[0])
-    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-    found = {r["doc_id"]: r for r in fingerprints.edit_fingerprints(spark, str(tmp_path)).collect()}
-    for (i, t, *_), (_, following, *_) in zip(rows, rows[1:] + rows[:1]):
-        t, cut = t or "", len(t or "") // 4
-        edited = t[:len(t) - cut] + (following or "")[:cut]
-        assert (found[i]["n_chars"], found[i]["edited_sha256"]) == (len(t), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= found[i]["near_next"] <= 1 and 0 <= found[i]["near_edited"] <= 1
+    found = {r["doc_id"]: (r["edited"], r["removed"]) for r in fingerprints.edited_paragraphs(docs, "a", "b").collect()}
+    assert found == {1: ([13], [13]), 2: ([], []), 3: ([], []), 4: ([0], [0]), 5: ([5], []), 6: ([], [0, 1])}
+    near = nearness(spark, [(texts[0], "\n".join(changed)), (texts[1], texts[1]), (None, ""), ("", "a"), (texts[0], texts[2])])
+    assert 0.9 < near[0] < 1 and near[1] == near[2] == 1 and near[3] == 0 and near[4] < 0.2
+
+
+def test_insertions_leave_the_rest_alike(spark):
+    line, long = text(77, 200), text(78, 9000)
+    assert min(nearness(spark, [(line, "x" + line), (line, line + "x"), (line, "\n" + line), (long, "x" + long),
+                                (long, long[:20_000] + " new " + long[20_000:]), ("漢字" * 9 + line, "x" + "漢字" * 9 + line)])) > 0.9
+
+
+def test_likeness_of_long_texts_is_close_to_their_shared_part(spark):
+    a, b, c = (text(i, 8000) for i in (80, 81, 82))
+    assert abs(nearness(spark, [(a + "\n" + b, a + "\n" + c)])[0] - 0.5) < 0.1
