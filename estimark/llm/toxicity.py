@@ -8,8 +8,8 @@ as toxic, later ones only those that the model finds most toxic in it.  A text i
 as toxic as its worst passage; learning documents kept back turn that passage's
 score and the number of passages into a probability.
 
-The driver sees at most ``PER_CLASS`` texts a class of up to ``LONGEST_TEXT``
-bytes; whole texts of any length are scored where they lie.
+The driver sees at most ``PER_CLASS`` texts a class, of ``LEARNED_BYTES`` together;
+whole texts of any length are learned from, and scored where they lie.
 
 Defined results: null, empty and blank texts have no passage and score 0; rows
 without an id are left out; repeated rows get equal scores; with labels of one
@@ -24,13 +24,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from estimark.llm.batches import (BYTE_CODES, flatten, ids_and_texts, read_documents, sampled_labels, seeds,
                                   slices, word_starts)
 
 PER_CLASS = 500
-LONGEST_TEXT = 20_000
+#: Text of each label that is learned from; the text that passes this size is the last one.
+LEARNED_BYTES = 32 << 20
 PASSAGE_WORDS = 3
 ROUNDS = 3
 PASSES = 6
@@ -139,10 +141,16 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float =
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", per_class: int = PER_CLASS) -> ToxicityModel:
-    """Learn from the documents that ``labels`` marks 1 (toxic) or 0."""
+    """Learn from documents of any length that ``labels`` marks 1 (toxic) or 0.
+
+    Up to ``per_class`` documents of each label are learned from, chosen by a hash of the id.
+    """
     chosen = sampled_labels(labels, id_col, label_col, per_class)
-    seen = ids_and_texts(docs, id_col, text_col).where(F.octet_length("text") <= LONGEST_TEXT).join(
-        F.broadcast(chosen), "doc_id").select("doc_id", F.col("label").cast("int"), "text").collect()
+    before = F.sum(F.octet_length("text")).over(
+        W.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(W.unboundedPreceding, -1))
+    seen = ids_and_texts(docs, id_col, text_col).where("text is not null").join(F.broadcast(chosen), "doc_id").withColumn(
+        "before", before).where(F.coalesce("before", F.lit(0)) < LEARNED_BYTES).select(
+        "doc_id", F.col("label").cast("int"), "text").collect()
     marks = {r["label"]: r["count"] for r in labels.groupBy(F.col(label_col).cast("int").alias("label")).count()
              .where("label in (0, 1)").collect()}
     seen = sorted((r for r in seen if r["text"].strip(" \t\n\v\f\r")), key=lambda r: r["doc_id"])

@@ -120,3 +120,17 @@ def test_insertions_leave_the_rest_alike(spark):
 def test_likeness_of_long_texts_is_close_to_their_shared_part(spark):
     a, b, c = (text(i, 8000) for i in (80, 81, 82))
     assert abs(nearness(spark, [(a + "\n" + b, a + "\n" + c)])[0] - 0.5) < 0.1
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    """All toxic examples are long; the insults are made-up words."""
+    def rude(i):
+        own = text(i, 6000).split()
+        own[::40] = ["grobnak", "vilschmut", "zorpling"] * 50
+        return " ".join(own)
+    texts = [text(2000 + i, [100, 6000][i % 2]) for i in range(60)] + [rude(3000 + i) for i in range(60)]
+    docs = documents(spark, texts + [rude(1), text(2, 6000)])
+    labels = docs.where("doc_id < 120").select("doc_id", (F.col("doc_id") >= 60).cast("int").alias("toxic"))
+    assert min(len(t) for t in texts[60:]) > 20_000
+    score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert score[120] > 0.9 and score[121] < 0.1
