@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estimark.operators import linear as L
+from estimark.operators.neighbors import knn_exact
 from estimark.sources.tables import read_table
 
 
@@ -53,13 +54,45 @@ def local_polynomial_jump(df: DataFrame, y: str, running: str, h: float, p: int,
     return out
 
 
+def neighbour_variances(df: DataFrame, id_col: str, y: str, running: str, h: float, neighbours: int = 3) -> DataFrame:
+    """Rows within ``h`` of zero as side, x, weight, and the outcome's ``variance`` among nearest rows of the same side.
+
+    A row's outcome is compared with the mean of its ``neighbours`` nearest rows, which unlike the residuals of a fit
+    doesn't depend on the fit's shape.
+    """
+    x = F.col(running).cast("double")
+    band = df.where(F.col(y).isNotNull() & (F.abs(x) < h)).select(
+        F.col(id_col).alias("id"), F.col(y).cast("double").alias("y"), x.alias("x"), (1 - F.abs(x) / h).alias("weight"),
+        F.when(x >= 0, "right").otherwise("left").alias("side"))
+    near = [knn_exact(band.where(F.col("side") == side), "id", ["x"], neighbours) for side in ("left", "right")]
+    means = near[0].union(near[1]).join(band.select(F.col("id").alias("neighbour_id"), F.col("y").alias("other")), "neighbour_id") \
+        .groupBy("id").agg(F.avg("other").alias("mean"), F.count("*").alias("k"))
+    return band.join(means, "id").select(
+        "side", "x", "weight", (F.col("k") / (F.col("k") + 1) * (F.col("y") - F.col("mean")) ** 2).alias("variance"))
+
+
+def jump_errors(variances: DataFrame, degrees) -> dict[int, float | None]:
+    """Standard error of the difference between both sides' intercepts, by degree of the polynomial."""
+    terms = [f"x{j}" for j in range(max(degrees) + 1)]
+    rows = variances.select("side", "weight", (F.col("weight") ** 2 * F.col("variance")).alias("spread"),
+                            *(F.pow("x", F.lit(j)).alias(t) for j, t in enumerate(terms)))
+    bread, meat = (L.collect_cross_products(rows, terms, ["side"], w) for w in ("weight", "spread"))
+    out = {}
+    for p in degrees:
+        own = slice(p + 1)
+        parts = [L.sandwich(L.safe_inverse(bread[side][2][own, own])[0], meat[side][2][own, own])[0, 0] for side in bread]
+        out[p] = math.sqrt(sum(parts)) if len(parts) == 2 and sum(parts) >= 0 else None
+    return out
+
+
 def close_race_rdd(spark: SparkSession, data_dir: str, h: float = 10.0, degrees=(1,)) -> DataFrame:
-    """Sharp discontinuity in next-election vote share at a zero margin (triangular kernel)."""
+    """Sharp discontinuity in next-election vote share at a zero margin (triangular kernel, nearest-neighbour errors)."""
     r = races(spark, data_dir)
+    errors = jump_errors(neighbour_variances(r, "race_id", "vote_next", "margin", h), degrees)
     rows = []
     for p in degrees:
-        est, nl, nr, se = local_polynomial_jump(r, "vote_next", "margin", h, p)[()]
-        rows.append((int(p), float(h), est, nl, nr, se))
+        est, nl, nr, _ = local_polynomial_jump(r, "vote_next", "margin", h, p)[()]
+        rows.append((int(p), float(h), est, nl, nr, errors[p]))
     return spark.createDataFrame(rows, "p int, h double, estimate double, n_left bigint, n_right bigint, "
                                        "std_error double")
 
