@@ -168,6 +168,8 @@ def fit_conditional_logit(data: DataFrame, max_iter: int = 50):
         beta = beta + step
         if np.max(np.abs(step)) < 1e-10:
             break
+    else:
+        raise ArithmeticError(f"the logit did not settle in {max_iter} steps")
     ll, g, h, b, n = _cl_pass(data, beta)
     return beta, ll, h, b, n
 
@@ -351,17 +353,19 @@ def mode_choice_nested_logit(spark: SparkSession, data_dir: str, max_iter: int =
     for _ in range(max_iter):
         ll, g, bh, _ = _nested_scores(data, theta)
         step = np.linalg.solve(bh + 1e-9 * np.eye(len(theta)), g)
-        s = 1.0
-        while s > 1e-4:
+        for s in 0.5 ** np.arange(14):
             cand = theta + s * step
             cand[5] = min(max(cand[5], 0.001), 1.0)
-            if _nested_scores(data, cand)[0] >= ll - 1e-12:
+            if _nested_scores(data, cand)[0] > ll:
                 break
-            s /= 2
+        else:  # no step raises the likelihood any more
+            break
         theta = cand
         if abs(ll - ll_old) < 1e-10 * (1 + abs(ll)):
             break
         ll_old = ll
+    else:
+        raise ArithmeticError(f"the nested logit did not settle in {max_iter} steps")
     ll, g, bh, hs = _nested_scores(data, theta, hessian=True)
     data.unpersist()
     at_bound = theta[5] <= 0.001 + 1e-9 or theta[5] >= 1.0 - 1e-9

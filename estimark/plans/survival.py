@@ -82,8 +82,6 @@ def fit_cox(d: DataFrame, terms: list[str], max_iter: int = 30):
     beta = np.zeros(k)
     d = d.cache()
     ll_old = -math.inf
-    hess = np.eye(k)
-    converged = False
     for _ in range(max_iter):
         rs = _risk_sets(d, beta, terms).where(F.col("d") > 0)
         s0 = F.col("S_a0")
@@ -102,18 +100,18 @@ def fit_cox(d: DataFrame, terms: list[str], max_iter: int = 30):
                 hess[i, j] = hess[j, i] = r[f"h{i}_{j}"]
         step = np.linalg.solve(hess, grad)
         if abs(r["ll"] - ll_old) < 1e-10 * (1 + abs(r["ll"])) and np.max(np.abs(step)) < 1e-8:
-            converged = True
             break
         ll_old = r["ll"]
         beta = beta + step
-    vcov = np.linalg.inv(hess)
-    return beta, vcov, d, converged
+    else:
+        raise ArithmeticError(f"the Cox fit did not settle in {max_iter} steps")
+    return beta, np.linalg.inv(hess), d
 
 
 def churn_cox_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox proportional hazards with Breslow ties: log hazard ratios and Wald inference."""
     d = cox_design(spark, data_dir)
-    beta, vcov, d, _ = fit_cox(d, COX_TERMS)
+    beta, vcov, d = fit_cox(d, COX_TERMS)
     cnt = d.agg(F.count(F.lit(1)).alias("n"), F.sum("ev").alias("e")).first()
     rows = []
     for i, t in enumerate(COX_TERMS):
@@ -132,7 +130,7 @@ SURVIVAL_TIMES = (30.0, 90.0, 180.0, 365.0, 730.0)
 def churn_cox_survival(spark: SparkSession, data_dir: str, times=SURVIVAL_TIMES, score: float = 50.0) -> DataFrame:
     """Predicted retention at fixed days for every plan and arm at a given engagement score."""
     d = cox_design(spark, data_dir)
-    beta, _, d, _ = fit_cox(d, COX_TERMS)
+    beta, _, d = fit_cox(d, COX_TERMS)
     rs = _risk_sets(d, beta, COX_TERMS).where(F.col("d") > 0).withColumn("__h", F.col("d") / F.col("S_a0"))
     r = rs.agg(*[F.sum(F.when(F.col("t") <= t, F.col("__h")).otherwise(0.0)).alias(f"h{i}")
                  for i, t in enumerate(times)]).first()

@@ -65,8 +65,8 @@ def test_cox_survival_monotone(spark, sf001):
 def test_cox_invariant_to_tenure_shift(spark, sf001):
     from pyspark.sql import functions as F
     d = S.cox_design(spark, sf001)
-    b1, _, d1, _ = S.fit_cox(d, S.COX_TERMS)
-    b2, _, d2, _ = S.fit_cox(d.withColumn("t", F.col("t") + 17.0), S.COX_TERMS)
+    b1, _, d1 = S.fit_cox(d, S.COX_TERMS)
+    b2, _, d2 = S.fit_cox(d.withColumn("t", F.col("t") + 17.0), S.COX_TERMS)
     assert np.allclose(b1, b2, rtol=1e-8, atol=1e-10)
 
 
