@@ -23,6 +23,8 @@ from estimark.plans.units import units_only
 
 TREES, DEPTH, STEP = 15, 3, 0.2
 AT_ONCE = 6
+#: Users whose weight the overall mean has in the usual spend of a device.
+FEW = 20
 
 
 def fit_trees(train: DataFrame, label: str, features: str = "x", prediction: str = "prediction"):
@@ -99,22 +101,42 @@ def program_double_ml_effect(spark: SparkSession, data_dir: str, folds: int = 10
                     (1 - F.col("vd") / F.col("v_treat")).alias("r2_treatment"))
 
 
+def usual_values(rows: DataFrame, by: list[str], kind: str, value: str, folds: int) -> DataFrame:
+    """Per ``by`` and ``kind``: columns usual0, usual1 and so on, the mean ``value`` outside that fold.
+
+    Means of rare kinds are drawn towards the mean of all kinds.
+    """
+    other = [F.col("fold") != f for f in range(folds)]
+    sums = rows.groupBy(*by, kind).agg(*[F.sum(F.when(o, F.col(value)).otherwise(0.0)).alias(f"s{f}") for f, o in enumerate(other)],
+                                       *[F.count_if(o).alias(f"n{f}") for f, o in enumerate(other)])
+    means = sums.groupBy(*by).agg(*[F.coalesce(F.try_divide(F.sum(f"s{f}"), F.sum(f"n{f}")), F.lit(0.0)).alias(f"mean{f}")
+                                    for f in range(folds)])
+    return sums.join(means, by).select(*by, kind, *[
+        ((F.col(f"s{f}") + FEW * F.col(f"mean{f}")) / (F.col(f"n{f}") + FEW)).alias(f"usual{f}") for f in range(folds)])
+
+
 def experiment_ml_adjusted_effect(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Spend effect of every variant, adjusted for spend predicted from pre-test spend and device."""
+    """Spend effect of every variant, adjusted for spend predicted from pre-test spend and device.
+
+    Trees see a device as its users' usual spend in the other folds, so any number of devices counts.
+    """
     units = units_only(spark, data_dir).where("value is not null")
     pairs = versus_control(units, ["experiment"], "variant", "control")
-    devices = [r[0] for r in units.select("segment").where("segment is not null").distinct().orderBy("segment")
-               .limit(32).collect()]
-    known = [F.coalesce((F.col("segment") == d).cast("double"), F.lit(0.0)).alias(f"device{i}") for i, d in enumerate(devices)]
-    names = ["pre", *(f"device{i}" for i in range(len(devices)))]
-    rows = pairs.select("experiment", "variant", "t", "value", F.coalesce("pre_value", F.lit(-1.0)).alias("pre"), *known,
-                        F.pmod("user_id", F.lit(folds)).alias("fold"))
-    rows = VectorAssembler(inputCols=names, outputCol="x").transform(rows).drop(*names).cache()
-
-    def predicted(train, test):
-        return fit_trees(train, "value", prediction="g").transform(test).drop("x", "fold")
-    parts = [cross_fit(rows.where((F.col("experiment") == r["experiment"]) & (F.col("variant") == r["variant"])), folds,
-                       predicted) for r in rows.select("experiment", "variant").distinct().collect()]
+    rows = pairs.select("experiment", "variant", "t", "value", F.coalesce("pre_value", F.lit(-1.0)).alias("pre"),
+                        F.coalesce("segment", F.lit("")).alias("device"), F.pmod("user_id", F.lit(folds)).alias("fold"))
+    rows = rows.join(usual_values(rows, ["experiment", "variant"], "device", "value", folds), ["experiment", "variant", "device"])
+    for f in range(folds):
+        rows = VectorAssembler(inputCols=["pre", f"usual{f}"], outputCol=f"x{f}").transform(rows)
+    rows = rows.select("experiment", "variant", "t", "value", "fold", *(f"x{f}" for f in range(folds))).cache()
+
+    def predicted(part):
+        experiment, variant, f = part
+        some = rows.where((F.col("experiment") == experiment) & (F.col("variant") == variant)).withColumnRenamed(f"x{f}", "x")
+        return fit_trees(some.where(F.col("fold") != f), "value", prediction="g").transform(
+            some.where(F.col("fold") == f)).select("experiment", "variant", "t", "value", "g")
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        parts = list(pool.map(predicted, [(*r, f) for r in rows.select("experiment", "variant").distinct().collect()
+                                          for f in range(folds)]))
     found = adjusted_differences(reduce(DataFrame.unionByName, parts), "g")
     return spark.createDataFrame(
         [(*key, *values) for key, values in found.items()],

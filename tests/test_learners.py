@@ -37,6 +37,19 @@ def test_every_learner_recovers_a_known_effect(spark, monkeypatch):
     assert abs(both["estimate"] - 750) < 60 and 0 < both["std_error"] < 20 and both["r2_outcome"] > 0.8
 
 
+def test_usual_values_leave_out_the_fold(spark):
+    rows = spark.createDataFrame([("e", f"d{i % 60}", i % 3, float(i % 60 + i % 7)) for i in range(600)],
+                                 "e string, d string, fold int, v double")
+    found = {r["d"]: r for r in learners.usual_values(rows, ["e"], "d", "v", 3).collect()}
+    assert len(found) == 60
+    data = [(r["d"], r["fold"], r["v"]) for r in rows.collect()]
+    for f in range(3):
+        kept = [(d, v) for d, fold, v in data if fold != f]
+        own = [v for d, v in kept if d == "d41"]
+        mean = sum(v for _, v in kept) / len(kept)
+        assert math.isclose(found["d41"][f"usual{f}"], (sum(own) + learners.FEW * mean) / (len(own) + learners.FEW))
+
+
 def test_ml_adjustment_keeps_the_effect_and_does_not_widen_it(spark, sf001):
     for r in learners.experiment_ml_adjusted_effect(spark, sf001).collect():
         assert abs(r["estimate"] - r["unadjusted_diff"]) < 5 * r["unadjusted_error"]
