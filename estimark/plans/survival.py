@@ -10,6 +10,7 @@ and reduces them to a k-vector and k x k matrix.
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from estimark.functions import dist
 from estimark.operators.matching import score_buckets
-from estimark.operators.scan import prefix_sums
+from estimark.operators.scan import exact_quantiles, prefix_sums
 from estimark.sources.tables import read_table
 
 
@@ -53,11 +54,16 @@ COX_TERMS = ["arm", "score", "plan_plus", "plan_pro"]
 
 
 def cox_design(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = accounts(spark, data_dir).where(F.col("plan").isNotNull() & F.col("score").isNotNull())
+    return cox_rows(accounts(spark, data_dir))
+
+
+def cox_rows(known: DataFrame, *more: str) -> DataFrame:
+    """Times, churns and covariates of accounts with known plan and score, with the columns ``more``."""
+    a = known.where(F.col("plan").isNotNull() & F.col("score").isNotNull())
     return a.select("account_id", F.col("tenure_days").alias("t"), F.col("churned").cast("int").alias("ev"),
                     F.col("arm").cast("double").alias("arm"), F.col("score").cast("double").alias("score"),
                     (F.col("plan") == "plus").cast("double").alias("plan_plus"),
-                    (F.col("plan") == "pro").cast("double").alias("plan_pro"))
+                    (F.col("plan") == "pro").cast("double").alias("plan_pro"), *more)
 
 
 def _risk_sets(d: DataFrame, beta: np.ndarray, terms: list[str]) -> DataFrame:
@@ -146,6 +152,50 @@ def churn_cox_survival(spark: SparkSession, data_dir: str, times=SURVIVAL_TIMES,
     return spark.createDataFrame(rows, "plan string, arm int, t double, survival double")
 
 
+def baseline_hazard(d: DataFrame, beta: np.ndarray, times: DataFrame) -> DataFrame:
+    """(t, hazard): cumulative baseline hazard up to each time of ``times``; it stays constant after the last churn."""
+    jumps = _risk_sets(d, beta, COX_TERMS).where(F.col("d") > 0).select("t", (F.col("d") / F.col("S_a0")).alias("h"))
+    steps = jumps.union(times.select(F.col("t").cast("double"), F.lit(0.0))).groupBy("t").agg(F.sum("h").alias("h"))
+    return prefix_sums(steps, [], "t", ["h"]).select("t", (F.col("before_h") + F.col("h")).alias("hazard"))
+
+
+def churn_quarter_forecast(spark: SparkSession, data_dir: str, known_on: str = "2024-09-30", days: int = 92) -> DataFrame:
+    """How likely each account active on ``known_on`` was to leave within ``days``, and whether it did.
+
+    Model and baseline are fitted on what was known that day: tenures end there and later churns count as active.
+    Accounts whose later fate isn't known for the whole time are left out.
+    """
+    a = accounts(spark, data_dir).withColumn("age_then", F.datediff(F.lit(known_on).cast("date"), "signup_date").cast("double")) \
+        .where("age_then >= 0")
+    then = a.withColumn("churned", F.col("churned") & (F.col("tenure_days") <= F.col("age_then"))).withColumn(
+        "tenure_days", F.least("tenure_days", "age_then"))
+    beta, _, fitted = fit_cox(cox_rows(then), COX_TERMS)
+    active = cox_rows(a, "age_then").where((F.col("t") > F.col("age_then")) & (
+        (F.col("ev") == 1) | (F.col("t") >= F.col("age_then") + days))).withColumn("until", F.col("age_then") + days)
+    times = active.select(F.explode(F.array("age_then", "until")).alias("t")).distinct()
+    hazard = baseline_hazard(fitted, beta, times).cache()
+    risk = F.exp(sum((F.lit(float(b)) * F.col(c) for b, c in zip(beta, COX_TERMS)), F.lit(0.0)))
+    return active.join(hazard.toDF("age_then", "from_hazard"), "age_then").join(hazard.toDF("until", "to_hazard"), "until").select(
+        "account_id", (1 - F.exp((F.col("from_hazard") - F.col("to_hazard")) * risk)).alias("p_leave"),
+        ((F.col("ev") == 1) & (F.col("t") <= F.col("until"))).alias("left_by_year_end"))
+
+
+def leavers_by_tenth(forecast: DataFrame) -> DataFrame:
+    """Expected and actual leavers per tenth of the accounts, from the least to the most likely to leave."""
+    cuts = [r["q"] for r in exact_quantiles(forecast, [], "p_leave", [i / 10 for i in range(1, 10)]).orderBy("p").collect()]
+    tenth = sum(((F.col("p_leave") > c).cast("int") for c in cuts), F.lit(1))
+    return forecast.groupBy(tenth.alias("tenth")).agg(F.count("*").alias("n"), F.sum("p_leave").alias("expected"),
+                                                      F.count_if("left_by_year_end").alias("actual"))
+
+
+def run_churn_quarter_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the forecasts, and expected beside actual leavers per tenth of the accounts."""
+    churn_quarter_forecast(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "forecasts"))
+    forecasts = spark.read.parquet(os.path.join(out_dir, "forecasts"))
+    leavers_by_tenth(forecasts).write.mode("overwrite").parquet(os.path.join(out_dir, "tenths"))
+    return {"forecasts": forecasts.count()}
+
+
 def churn_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harrell's concordance between low engagement and earlier churn, over all comparable pairs.
 
