@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Nodes per axis of a cell.  With 6, mean distances are off by less than a millionth of the space's width.
+#: Nodes per axis of a cell.  With 6, measured on random points, a distance between the closest cells that don't touch is off
+#: by at most 1.5e-5 of the space's width and by 3e-7 on average; sums over many points are closer still.
 NODES = 6
 #: Different points that a cell may hold.
 CELL_POINTS = 2000
