@@ -7,8 +7,10 @@ learns what sets good texts apart and not how often they occur.  A quantile of
 the scores then becomes the threshold: as large a share of the learning
 documents falls below it as is marked bad.
 
-The driver sees feature vectors of at most ``PER_CLASS`` documents a class;
-whole texts are scored where they lie.
+Every labelled document is learned from.  Documents are dealt into blocks with about
+``BLOCK`` of each label, in which each good one is compared with each bad one; the
+rarer label is repeated so that no block lacks it.  Tables with fewer documents of both
+labels are one block, so all their pairs count.  The driver only sees sums over all blocks.
 
 Defined results: null and empty texts have all-zero features and get a score like
 any other; rows without an id are left out; repeated rows get equal scores; with
@@ -18,19 +20,21 @@ empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estimark.llm.batches import (flatten, ids_and_texts, read_documents, run_hashes, sampled_labels, slices,
-                                  word_hashes, word_starts)
+from estimark.llm.batches import (flatten, ids_and_texts, read_documents, run_hashes, slices, word_hashes,
+                                  word_starts)
+from estimark.operators.scan import value_at_rank
 
-#: Labelled documents of each class from which the model learns, at most.
-PER_CLASS = 4000
-PAIRS = 100_000
+#: Documents of each label that are compared with each other.
+BLOCK = 500
 THRESHOLD = 0.3
 
 #: Kinds of bytes: other marks, small letters, capitals, digits, blanks, line ends, marks that end or join clauses, non-ASCII.
@@ -74,56 +78,110 @@ class QualityModel:
     weights: np.ndarray
     cut: float
 
+    def worth(self, x: np.ndarray) -> np.ndarray:
+        return standardised(x, self.mean, self.scale) @ self.weights - self.cut
+
     def score(self, x: np.ndarray) -> np.ndarray:
         """Between 0 and 1; ``THRESHOLD`` at the cut."""
-        worth = np.clip((x - self.mean) / self.scale, -8, 8) @ self.weights - self.cut
-        return 1 / (1 + np.exp(-np.clip(worth, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(self.worth(x), -500, 500)))
+
+
+def standardised(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return np.clip((x - mean) / scale, -8, 8)
 
 
-def rank_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3,
-               steps: int = 30) -> np.ndarray:
-    """Bradley-Terry weights: minimise the mean of log(1 + exp(-w (good - bad))) over drawn pairs by Newton steps."""
-    draw = np.random.default_rng(0)
-    diff = good[draw.integers(len(good), size=pairs)] - bad[draw.integers(len(bad), size=pairs)]
-    w = np.zeros(good.shape[1])
+def labelled_features(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """Columns doc_id, label and x, the features as bytes, of every document that ``labels`` marks 1 or 0."""
+    marks = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label")).where(
+        "doc_id is not null and label in (0, 1)").distinct()
+
+    def vectors(batches):
+        for part in slices(batches):
+            x = features(part.column(1)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([row.tobytes() for row in x], pa.binary())],
+                                             ["doc_id", "x"])
+    # features are far smaller than texts, so they are what is moved to the labels
+    return ids_and_texts(docs, id_col, text_col).mapInArrow(vectors, "doc_id long, x binary").join(marks, "doc_id")
+
+
+def _matrix(rows: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.float32).reshape(-1, N_FEATURES).astype(float)
+
+
+def comparison_blocks(rows: DataFrame, n: dict[int, int], size: int = BLOCK) -> DataFrame:
+    """Columns good and bad: the features of about ``size`` documents of each label, every document in some block.
+
+    ``n`` holds the number of ``rows`` of each label.
+    """
+    blocks = -(-max(n.values()) // size)
+    copies = {label: min(blocks, max(1, round(blocks * size / count))) for label, count in n.items()}
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    more = F.sequence(F.lit(0), F.when(F.col("label") == 1, copies[1] - 1).otherwise(copies[0] - 1))
+    dealt = rows.select("label", "x", first.alias("first"), F.explode(more).alias("copy"))
+    side = lambda label: F.sort_array(F.collect_list(F.when(F.col("label") == label, F.col("x"))))
+    return dealt.groupBy(((F.col("first") + F.col("copy")) % blocks).alias("block")).agg(
+        side(1).alias("good"), side(0).alias("bad")).select("good", "bad")
+
+
+def block_sum(blocks: DataFrame, value: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``value(good, bad)`` over all blocks, added up inside Spark."""
+    def sums(batches):
+        parts = [value(_matrix(good), _matrix(bad)) for batch in batches
+                 for good, bad in zip(*(map(lambda rows: rows.as_py(), column) for column in batch.columns))]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(parts).tobytes()], pa.binary())], ["total"])
+    return blocks.mapInArrow(sums, "total binary").rdd.map(lambda row: np.frombuffer(row[0])).treeReduce(np.add)
+
+
+def pair_sums(good: np.ndarray, bad: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Number of pairs, then gradient and curvature of the sum of log(1 + exp(-w (good - bad))) over all pairs."""
+    p = 1 / (1 + np.exp(np.clip((good @ w)[:, None] - bad @ w, -500, 500)))
+    gradient = p.sum(axis=0) @ bad - p.sum(axis=1) @ good
+    p *= 1 - p
+    cross = good.T @ p @ bad
+    curve = (good * p.sum(axis=1)[:, None]).T @ good + (bad * p.sum(axis=0)[:, None]).T @ bad - cross - cross.T
+    return np.concatenate([[p.size], gradient, curve.ravel()])
+
+
+def rank_pairs(blocks: DataFrame, mean: np.ndarray, scale: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> np.ndarray:
+    """Bradley-Terry weights: minimise the mean of log(1 + exp(-w (good - bad))) over the blocks' pairs by Newton steps."""
+    w = np.zeros(k := len(mean))
     for _ in range(steps):
-        p = 1 / (1 + np.exp(np.clip(diff @ w, -500, 500)))
-        gradient = -(diff.T @ p) / pairs + penalty * w
-        curve = (diff * (p * (1 - p))[:, None]).T @ diff / pairs + penalty * np.eye(len(w))
+        found = block_sum(blocks, lambda good, bad: pair_sums(
+            standardised(good, mean, scale), standardised(bad, mean, scale), w))
+        gradient, curve = found[1:k + 1] / found[0] + penalty * w, found[k + 1:].reshape(k, k) / found[0] + penalty * np.eye(k)
         step = np.linalg.solve(curve, gradient)
-        w -= step
+        w = w - step
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", per_class: int = PER_CLASS) -> QualityModel:
-    """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad)."""
-    chosen = sampled_labels(labels, id_col, label_col, per_class)
-    rows = ids_and_texts(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
-
-    def vectors(batches):
-        for part in slices(batches):
-            x = features(part.column(1)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2).cast(pa.int32()),
-                                              pa.array([row.tobytes() for row in x], pa.binary())],
-                                             ["doc_id", "label", "x"])
-    seen = sorted(rows.mapInArrow(vectors, "doc_id long, label int, x binary").collect())
-    y = np.array([r["label"] for r in seen])
-    if not len(seen) or y.min() == y.max():
+                label_col: str = "quality") -> QualityModel:
+    """Learn from all documents that ``labels`` marks 1 (good) or 0 (bad)."""
+    rows = labelled_features(docs, labels, id_col, text_col, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    n = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(n) < 2:
+        rows.unpersist()
         return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 0.0)
-    x = np.frombuffer(b"".join(r["x"] for r in seen), np.float32).reshape(len(seen), -1).astype(float)
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-    z = np.clip((x - mean) / scale, -8, 8)
-    w = rank_pairs(z[y == 1], z[y == 0])
-    marks = labels.groupBy(F.col(label_col).cast("int").alias("label")).count().where("label in (0, 1)").collect()
-    n = {r["label"]: r["count"] for r in marks}
-    worth, share = z @ w, n[0] / (n[0] + n[1])
-    weight = np.where(y == 1, (1 - share) / (y == 1).sum(), share / (y == 0).sum())  # the labels' own proportions
-    order = np.argsort(worth)
-    cut = worth[order][min(np.searchsorted(np.cumsum(weight[order]), share), len(order) - 1)]
-    return QualityModel(mean, scale, w, float(cut - np.log(THRESHOLD / (1 - THRESHOLD))))
+    blocks = comparison_blocks(rows, n).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def moments(good, bad):
+        x = np.concatenate([good, bad])
+        return np.concatenate([[len(x)], x.sum(axis=0), (x ** 2).sum(axis=0)])
+    size, total, squares = np.split(block_sum(blocks, moments), [1, 1 + N_FEATURES])
+    mean = total / size
+    scale = np.sqrt(np.maximum(squares / size - mean ** 2, 0)) + 1e-6
+    ranker = QualityModel(mean, scale, rank_pairs(blocks, mean, scale), 0.0)
+    blocks.unpersist()
+
+    def worths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(ranker.worth(_matrix(batch.column(0).to_pylist())))], ["worth"])
+    cut = value_at_rank(rows.select("x").mapInArrow(worths, "worth double"), "worth", n[0] - 1)
+    rows.unpersist()
+    return QualityModel(mean, scale, ranker.weights, float(cut - np.log(THRESHOLD / (1 - THRESHOLD))))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

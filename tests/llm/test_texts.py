@@ -31,6 +31,32 @@ def test_quality_ranks_held_out_texts(spark):
     assert quality.score_quality(odd.limit(0), model).count() == 0
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    """Blocks hold every document, also when one label is rare, and more than a few thousand count."""
+    rows = spark.range(9000).select(F.col("id").alias("doc_id"), (F.col("id") % 300 > 0).cast("int").alias("label"),
+                                    F.encode(F.col("id").cast("string"), "utf-8").alias("x"))
+    blocks = quality.comparison_blocks(rows, {0: 30, 1: 8970}).collect()
+    assert sorted(int(x) for b in blocks for x in b["good"]) == [i for i in range(9000) if i % 300]
+    assert {int(x) for b in blocks for x in b["bad"]} == set(range(0, 9000, 300))
+    assert all(b["good"] and b["bad"] for b in blocks)
+
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "Good plain words.").otherwise(
+        "BAD!! WORDS!!").alias("text"))
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    seen = quality.labelled_features(docs, labels, "doc_id", "text", "quality")
+    assert {r["label"]: r["count"] for r in seen.groupBy("label").count().collect()} == {0: 4500, 1: 4500}
+
+
+def test_quality_pair_sums_equal_a_loop_over_pairs():
+    draw = np.random.default_rng(1)
+    good, bad, w = draw.normal(size=(5, 3)), draw.normal(size=(4, 3)), draw.normal(size=3)
+    gradient, curve = np.zeros(3), np.zeros((3, 3))
+    for d in (g - b for g in good for b in bad):
+        p = 1 / (1 + np.exp(w @ d))
+        gradient, curve = gradient - p * d, curve + p * (1 - p) * np.outer(d, d)
+    assert np.allclose(quality.pair_sums(good, bad, w), [20, *gradient, *curve.ravel()])
+
+
 def test_toxicity_finds_misspelt_insults_in_long_texts(spark):
     """The insults are made-up words."""
     draw = random.Random(3)
