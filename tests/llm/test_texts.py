@@ -47,6 +47,15 @@ def test_quality_learns_from_every_labelled_text(spark):
     assert {r["label"]: r["count"] for r in seen.groupBy("label").count().collect()} == {0: 4500, 1: 4500}
 
 
+def test_kept_share_is_exact_in_large_tables(spark):
+    """As many texts are rejected as labels mark bad, though the made-up labels say little about the texts."""
+    docs = spark.range(14000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(1), 5 + F.col("id") % 40), lambda i: F.substring(F.md5((F.col("id") * 50 + i).cast("string")), 1, 5))).alias("text"))
+    labels = docs.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 2).cast("int").alias("quality"))
+    good = labels.where("quality = 1").count()
+    assert abs(quality.keep_good(docs, labels).count() - good) <= 2
+
+
 def test_quality_pair_sums_equal_a_loop_over_pairs():
     draw = np.random.default_rng(1)
     good, bad, w = draw.normal(size=(5, 3)), draw.normal(size=(4, 3)), draw.normal(size=3)
