@@ -1,8 +1,8 @@
 """Treatment effects with machine-learned outcome models.
 
 All predictions are cross-fitted: those for a unit come from boosted regression
-trees that never saw the unit's fold.  The trees of different folds are fitted
-side by side from one cached table of feature vectors.
+trees that never saw the unit's fold.  The trees of all folds, arms and targets grow
+side by side and share their passes over the data.
 """
 
 from __future__ import annotations
@@ -12,24 +12,28 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estimark.operators.hypothesis import versus_control
+from estimark.operators.regression_trees import Regression, fit_regressions, regression_cells, with_bins, with_predictions
 from estimark.plans.experiments import adjusted_differences
 from estimark.plans.program import COVARIATES, clean_persons
 from estimark.plans.units import units_only
 
-TREES, DEPTH, STEP = 15, 3, 0.2
+TREES, DEPTH = 15, 3
 AT_ONCE = 6
+#: Share of the remaining error that every tree after the first takes away.
+STEP = 0.4
 #: Users whose weight the overall mean has in the usual spend of a device.
 FEW = 20
 
 
 def fit_trees(train: DataFrame, label: str, features: str = "x", prediction: str = "prediction"):
     return GBTRegressor(featuresCol=features, labelCol=label, predictionCol=prediction, maxIter=TREES, maxDepth=DEPTH,
-                        stepSize=STEP, seed=7).fit(train)
+                        stepSize=STEP / 2, seed=7).fit(train)
 
 
 def cross_fit(data: DataFrame, folds: int, predict: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
@@ -41,26 +45,22 @@ def cross_fit(data: DataFrame, folds: int, predict: Callable[[DataFrame, DataFra
 
 
 def persons_with_vectors(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
-    """Clean persons with known outcome and covariates; vectors of covariates, also with treatment as is, 0 and 1."""
+    """Clean persons with known outcome and covariates, the covariates as vector ``x``."""
     p = clean_persons(spark, data_dir).dropna(subset=["re78", *COVARIATES]).select(
         "person_id", F.col("treat").cast("double").alias("treat"), "re78", *COVARIATES,
-        F.lit(0.0).alias("t0"), F.lit(1.0).alias("t1"), F.pmod("person_id", F.lit(folds)).alias("fold"))
-    for name, first in (("x", []), ("x_own", ["treat"]), ("x_0", ["t0"]), ("x_1", ["t1"])):
-        p = VectorAssembler(inputCols=[*first, *COVARIATES], outputCol=name).transform(p)
-    return p.select("person_id", "treat", "re78", "fold", "x", "x_own", "x_0", "x_1").cache()
+        F.pmod("person_id", F.lit(folds)).alias("fold"))
+    return VectorAssembler(inputCols=COVARIATES, outputCol="x").transform(p).select(
+        "person_id", "treat", "re78", "fold", "x").cache()
 
 
-def _person_effects(train: DataFrame, test: DataFrame) -> DataFrame:
-    treated, others = train.where("treat = 1"), train.where("treat = 0")
-    mu1, mu0 = fit_trees(treated, "re78", prediction="mu1"), fit_trees(others, "re78", prediction="mu0")
-    one = fit_trees(train, "re78", "x_own")
-    gain1 = mu0.transform(treated).withColumn("gain", F.col("re78") - F.col("mu0"))
-    gain0 = mu1.transform(others).withColumn("gain", F.col("mu1") - F.col("re78"))
-    tau1, tau0 = fit_trees(gain1, "gain", prediction="tau1"), fit_trees(gain0, "gain", prediction="tau0")
-    out = tau0.transform(tau1.transform(mu0.transform(mu1.transform(test))))
-    for at in ("0", "1"):
-        out = one.copy({one.featuresCol: f"x_{at}", one.predictionCol: f"own{at}"}).transform(out)
-    return out.drop("x", "x_own", "x_0", "x_1")
+def _binned_persons(persons: DataFrame) -> tuple[DataFrame, int]:
+    """Persons with the bins of their covariates and, as the last one, of treatment; and the number of covariates."""
+    first = persons.select(F.size(vector_to_array("x"))).first()
+    n = first[0] if first else 0
+    rows = persons.select("person_id", "treat", "re78", "fold", F.col("treat").cast("int").alias("group"),
+                          *[vector_to_array("x")[i].alias(f"x{i}") for i in range(n)])
+    names = [f"x{i}" for i in range(n)]
+    return with_bins(rows, names, []).drop(*names).withColumn(f"bin{n}", F.col("group")).persist(), n
 
 
 def program_person_effects(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -70,12 +70,23 @@ def program_person_effects(spark: SparkSession, data_dir: str, folds: int = 5) -
     ``effect_s`` one model with treatment switched on and off, and ``effect_x``
     models the gain itself in each arm and weighs both by the treated share.
     """
-    data = persons_with_vectors(spark, data_dir, folds)
+    data, n = _binned_persons(persons_with_vectors(spark, data_dir, folds))
     share = data.agg(F.avg("treat")).first()[0]
-    return cross_fit(data, folds, _person_effects).select(
+    cells = regression_cells(data, n + 1, ["re78"])
+    # treatment is the last column; within an arm it is the same for all and never splits
+    model = lambda f, arm, start=None: Regression(DEPTH, STEP, f, group=arm, columns=tuple(range(n + 1)), start=start)
+    every = range(folds)
+    fitted = fit_regressions(cells, [model(f, arm) for arm in (0, 1, None) for f in every], TREES)
+    mu0, mu1, own = (fitted[i:i + folds] for i in range(0, 3 * folds, folds))
+    # a treated person gains what mu0 leaves over; for others it is the loss that mu1 leaves over
+    gains = fit_regressions(cells, [model(f, 1, mu0[f]) for f in every] + [model(f, 0, mu1[f]) for f in every], TREES)
+    cells.unpersist()
+    found = with_predictions(data, n + 1, {"mu0": mu0, "mu1": mu1, "own0": own, "own1": own, "tau1": gains[:folds], "loss0": gains[folds:]},
+                             {"own0": {n: 0}, "own1": {n: 1}})
+    return found.select(
         "person_id", F.col("treat").cast("int").alias("treat"), "mu0", "mu1",
         (F.col("mu1") - F.col("mu0")).alias("effect_t"), (F.col("own1") - F.col("own0")).alias("effect_s"),
-        (share * F.col("tau0") + (1 - share) * F.col("tau1")).alias("effect_x"))
+        (-share * F.col("loss0") + (1 - share) * F.col("tau1")).alias("effect_x"))
 
 
 def mean_person_effects(effects: DataFrame) -> DataFrame:
