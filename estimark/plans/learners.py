@@ -94,15 +94,15 @@ def mean_person_effects(effects: DataFrame) -> DataFrame:
     return effects.agg(*[F.avg(c).alias(c) for c in ("effect_t", "effect_s", "effect_x")])
 
 
-def _residuals(train: DataFrame, test: DataFrame) -> DataFrame:
-    outcome, take_up = fit_trees(train, "re78", prediction="y_hat"), fit_trees(train, "treat", prediction="d_hat")
-    return take_up.transform(outcome.transform(test)).select(
-        "re78", "treat", (F.col("re78") - F.col("y_hat")).alias("y"), (F.col("treat") - F.col("d_hat")).alias("d"))
-
-
 def program_double_ml_effect(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """Programme effect from residuals of earnings and take-up, both predicted from covariates."""
-    rows = cross_fit(persons_with_vectors(spark, data_dir, folds), folds, _residuals)
+    data, n = _binned_persons(persons_with_vectors(spark, data_dir, folds))
+    cells = regression_cells(data.drop(f"bin{n}").withColumn("group", F.lit(0)), n, ["re78", "treat"])
+    fitted = fit_regressions(cells, [Regression(DEPTH, STEP, f, target=target, columns=tuple(range(n)))
+                                     for target in (0, 1) for f in range(folds)], TREES)
+    cells.unpersist()
+    rows = with_predictions(data, n + 1, {"y_hat": fitted[:folds], "d_hat": fitted[folds:]}).select(
+        "re78", "treat", (F.col("re78") - F.col("y_hat")).alias("y"), (F.col("treat") - F.col("d_hat")).alias("d"))
     s = rows.agg(F.count("*").alias("n"), F.var_samp("y").alias("vy"), F.var_samp("d").alias("vd"),
                  F.covar_samp("y", "d").alias("c"), F.var_samp("re78").alias("v_re78"), F.var_samp("treat").alias("v_treat"))
     slope = F.col("c") / F.col("vd")
