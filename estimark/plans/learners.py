@@ -7,13 +7,8 @@ side by side and share their passes over the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,26 +19,12 @@ from estimark.plans.program import COVARIATES, clean_persons
 from estimark.plans.units import units_only
 
 TREES, DEPTH = 15, 3
-AT_ONCE = 6
 #: Share of the remaining error that every tree after the first takes away.
 STEP = 0.4
 #: Users whose weight the overall mean has in the usual spend of a device.
 FEW = 20
 
 
-def fit_trees(train: DataFrame, label: str, features: str = "x", prediction: str = "prediction"):
-    return GBTRegressor(featuresCol=features, labelCol=label, predictionCol=prediction, maxIter=TREES, maxDepth=DEPTH,
-                        stepSize=STEP / 2, seed=7).fit(train)
-
-
-def cross_fit(data: DataFrame, folds: int, predict: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """``predict(train, test)`` for each value of ``fold`` as test and the others as training rows, stacked."""
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        parts = list(pool.map(lambda f: predict(data.where(F.col("fold") != f), data.where(F.col("fold") == f)),
-                              range(folds)))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def persons_with_vectors(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
     """Clean persons with known outcome and covariates, the covariates as vector ``x``."""
     p = clean_persons(spark, data_dir).dropna(subset=["re78", *COVARIATES]).select(
@@ -136,19 +117,19 @@ def experiment_ml_adjusted_effect(spark: SparkSession, data_dir: str, folds: int
     rows = pairs.select("experiment", "variant", "t", "value", F.coalesce("pre_value", F.lit(-1.0)).alias("pre"),
                         F.coalesce("segment", F.lit("")).alias("device"), F.pmod("user_id", F.lit(folds)).alias("fold"))
     rows = rows.join(usual_values(rows, ["experiment", "variant"], "device", "value", folds), ["experiment", "variant", "device"])
-    for f in range(folds):
-        rows = VectorAssembler(inputCols=["pre", f"usual{f}"], outputCol=f"x{f}").transform(rows)
-    rows = rows.select("experiment", "variant", "t", "value", "fold", *(f"x{f}" for f in range(folds))).cache()
-
-    def predicted(part):
-        experiment, variant, f = part
-        some = rows.where((F.col("experiment") == experiment) & (F.col("variant") == variant)).withColumnRenamed(f"x{f}", "x")
-        return fit_trees(some.where(F.col("fold") != f), "value", prediction="g").transform(
-            some.where(F.col("fold") == f)).select("experiment", "variant", "t", "value", "g")
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        parts = list(pool.map(predicted, [(*r, f) for r in rows.select("experiment", "variant").distinct().collect()
-                                          for f in range(folds)]))
-    found = adjusted_differences(reduce(DataFrame.unionByName, parts), "g")
+    pairs = [tuple(r) for r in rows.select("experiment", "variant").distinct().collect()]
+    number = spark.createDataFrame([(*pair, i) for i, pair in enumerate(pairs)], "experiment string, variant string, group int")
+    names = ["pre", *(f"usual{f}" for f in range(folds))]
+    rows = with_bins(rows.join(F.broadcast(number), ["experiment", "variant"]), names, ["experiment", "variant"]).select(
+        "experiment", "variant", "t", "value", "group", (F.col("group") * folds + F.col("fold")).cast("long").alias("fold"),
+        *(f"bin{i}" for i in range(len(names)))).persist()
+    cells = regression_cells(rows, len(names), ["value"])
+    fitted = fit_regressions(cells, [Regression(DEPTH, STEP, i * folds + f, group=i, columns=(0, 1 + f))
+                                     for i in range(len(pairs)) for f in range(folds)], TREES) if pairs else []
+    cells.unpersist()
+    predicted = with_predictions(rows, len(names), {"g": fitted}).persist()
+    found = adjusted_differences(predicted, "g")
+    predicted.unpersist()
     return spark.createDataFrame(
         [(*key, *values) for key, values in found.items()],
         "experiment string, variant string, estimate double, std_error double, unadjusted_diff double, "

@@ -64,7 +64,8 @@ def test_folds_and_arms_share_their_passes(spark, sf001, monkeypatch):
     """The number of passes must not grow with folds, arms or experiments, as each is a job of its own."""
     passes = []
     monkeypatch.setattr(R, "_total", lambda parts, total=R._total: passes.append(1) or total(parts))
-    for job, fits in ((learners.program_person_effects, 2), (learners.program_double_ml_effect, 1)):
+    for job, fits in ((learners.program_person_effects, 2), (learners.program_double_ml_effect, 1),
+                      (learners.experiment_ml_adjusted_effect, 1)):
         passes.clear()
         job(spark, sf001)
         assert len(passes) == fits * (1 + learners.TREES * learners.DEPTH)
