@@ -1,6 +1,6 @@
 """Boosted regression trees on histograms, for many targets, groups and folds side by side.
 
-Features are cut into bins at their quantiles.  Rows with equal bins get the same
+Features are cut into bins at quantiles of their values.  Rows with equal bins get the same
 prediction from every tree, so Spark first merges them into cells with their number of
 rows and the sum of each target, which is all that squared errors need.  Every pass over
 the cells then returns the sums from which all trees being grown choose their next splits.
@@ -39,10 +39,15 @@ class Regression(Forest):
 
 
 def with_bins(rows: DataFrame, features: list[str], by: list[str]) -> DataFrame:
-    """``rows`` with columns bin0, bin1 and so on: in which bin each feature lies among the rows with equal ``by``."""
+    """``rows`` with columns bin0, bin1 and so on: in which bin each feature lies among the rows with equal ``by``.
+
+    Borders are quantiles of a feature's distinct values, so that one frequent value, such as no earnings, takes one bin.
+    """
     shares = [i / BINS for i in range(1, BINS)]
-    cuts = rows.groupBy(*by).agg(*[F.array_distinct(F.percentile_approx(f, shares, 20 * BINS)).alias(f"cuts{i}")
-                                   for i, f in enumerate(features)])
+    values = rows.select(*by, F.posexplode(F.array(*[F.col(f).cast("double") for f in features])).alias("feature", "x")).distinct()
+    cuts = values.groupBy(*by).agg(*[
+        F.array_distinct(F.percentile_approx(F.when(F.col("feature") == i, F.col("x")), shares, 20 * BINS)).alias(f"cuts{i}")
+        for i in range(len(features))])
     rows = rows.join(F.broadcast(cuts), by) if by else rows.crossJoin(F.broadcast(cuts))
     place = lambda f, i: F.size(F.filter(f"cuts{i}", lambda c: c <= F.col(f)))
     return rows.withColumns({f"bin{i}": place(f, i) for i, f in enumerate(features)}).drop(
