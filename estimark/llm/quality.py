@@ -7,10 +7,12 @@ learns what sets good texts apart and not how often they occur.  A quantile of
 the scores then becomes the threshold: as large a share of the learning
 documents falls below it as is marked bad.
 
-Every labelled document is learned from.  Documents are dealt into blocks with about
-``BLOCK`` of each label, in which each good one is compared with each bad one; the
-rarer label is repeated so that no block lacks it.  Tables with fewer documents of both
-labels are one block, so all their pairs count.  The driver only sees sums over all blocks.
+Every pair of a good and a bad labelled document counts, though pairs are never listed.
+A document's pull on the weights depends on its own score and on how the scores of the
+other label are spread, so each step first counts all scores on a fine grid and then
+adds up the documents.  Documents are dealt into blocks with about ``BLOCK`` of each
+label, the rarer one repeated alike so that no block lacks it; the pairs within blocks
+only tell how far to step.  The driver only sees sums over all blocks.
 
 Defined results: null and empty texts have all-zero features and get a score like
 any other; rows without an id are left out; repeated rows get equal scores; with
@@ -33,8 +35,11 @@ from estimark.llm.batches import (flatten, ids_and_texts, read_documents, run_ha
                                   word_starts)
 from estimark.operators.scan import value_at_rank
 
-#: Documents of each label that are compared with each other.
+#: Documents of each label in a block, and blocks that one task adds up.
 BLOCK = 500
+TASK_BLOCKS = 4
+#: Points per unit of the grid on which scores are counted, and where it ends.
+GRID, FARTHEST = 16, 500
 THRESHOLD = 0.3
 
 #: Kinds of bytes: other marks, small letters, capitals, digits, blanks, line ends, marks that end or join clauses, non-ASCII.
@@ -143,14 +148,61 @@ def pair_sums(good: np.ndarray, bad: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.concatenate([[p.size], gradient, curve.ravel()])
 
 
-def rank_pairs(blocks: DataFrame, mean: np.ndarray, scale: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> np.ndarray:
-    """Bradley-Terry weights: minimise the mean of log(1 + exp(-w (good - bad))) over the blocks' pairs by Newton steps."""
+def on_grid(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The four grid points around every score and their shares in it, by cubic interpolation."""
+    at = (np.clip(scores, -FARTHEST, FARTHEST) + FARTHEST) * GRID + 1
+    low = np.floor(at).astype(np.int64)
+    t = at - low
+    shares = [-t * (t - 1) * (t - 2) / 6, (t + 1) * (t - 1) * (t - 2) / 2, -(t + 1) * t * (t - 2) / 2, (t + 1) * t * (t - 1) / 6]
+    return low[:, None] + np.arange(-1, 3), np.column_stack(shares)
+
+
+def score_counts(good: np.ndarray, bad: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Number of good, then of bad documents at each grid point."""
+    size = 2 * FARTHEST * GRID + 4
+    return np.concatenate([np.bincount(at.ravel(), shares.ravel(), size) for at, shares in (on_grid(good @ w), on_grid(bad @ w))])
+
+
+def misranked(counts: np.ndarray) -> np.ndarray:
+    """Per grid point the mean chance that a good document there loses to a bad one, and that a bad one there wins."""
+    good, bad = counts.reshape(2, -1)
+    used = np.flatnonzero(counts.reshape(2, -1).any(axis=0))
+    part = slice(used[0], used[-1] + 1)
+    n = part.stop - part.start
+    wins = 1 / (1 + np.exp(-np.clip(np.arange(1 - n, n) / GRID, -500, 500)))
+    out = np.zeros((2, len(good)))
+    out[0, part] = np.convolve(bad[part], wins[::-1])[n - 1:2 * n - 1] / bad.sum()
+    out[1, part] = np.convolve(good[part], wins)[n - 1:2 * n - 1] / good.sum()
+    return out
+
+
+def all_pairs_gradient(good: np.ndarray, bad: np.ndarray, w: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The documents' sums of features times their chance to be misranked: good ones, then bad ones."""
+    return np.concatenate([(chance[at] * shares).sum(axis=1) @ x for x, chance in zip((good, bad), chances)
+                           for at, shares in [on_grid(x @ w)]])
+
+
+def rank_pairs(blocks: DataFrame, mean: np.ndarray, scale: np.ndarray, penalty: float = 1e-3, steps: int = 30,
+               one_block: bool = False) -> np.ndarray:
+    """Bradley-Terry weights: minimise the mean of log(1 + exp(-w (good - bad))) over all pairs by Newton steps.
+
+    With ``one_block`` all pairs are in the only block and need no grid.
+    """
     w = np.zeros(k := len(mean))
+    total = lambda value: block_sum(blocks, lambda good, bad: value(
+        standardised(good, mean, scale), standardised(bad, mean, scale)))
     for _ in range(steps):
-        found = block_sum(blocks, lambda good, bad: pair_sums(
-            standardised(good, mean, scale), standardised(bad, mean, scale), w))
-        gradient, curve = found[1:k + 1] / found[0] + penalty * w, found[k + 1:].reshape(k, k) / found[0] + penalty * np.eye(k)
-        step = np.linalg.solve(curve, gradient)
+        if one_block:
+            found = total(lambda good, bad: pair_sums(good, bad, w))
+            gradient = found[1:k + 1] / found[0]
+        else:
+            counts = total(lambda good, bad: score_counts(good, bad, w))
+            chances = misranked(counts)
+            pulls, found = np.split(total(lambda good, bad: np.concatenate(
+                [all_pairs_gradient(good, bad, w, chances), pair_sums(good, bad, w)])), [2 * k])
+            n_good, n_bad = counts.reshape(2, -1).sum(axis=1)
+            gradient = pulls[k:] / n_bad - pulls[:k] / n_good
+        step = np.linalg.solve(found[k + 1:].reshape(k, k) / found[0] + penalty * np.eye(k), gradient + penalty * w)
         w = w - step
         if np.abs(step).max() < 1e-6:
             break
@@ -165,7 +217,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     if len(n) < 2:
         rows.unpersist()
         return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 0.0)
-    blocks = comparison_blocks(rows, n).persist(StorageLevel.MEMORY_AND_DISK)
+    n_blocks = -(-max(n.values()) // BLOCK)
+    # features are small, and many passes over nearly empty partitions would take longer than the sums
+    blocks = comparison_blocks(rows, n).coalesce(-(-n_blocks // TASK_BLOCKS)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def moments(good, bad):
         x = np.concatenate([good, bad])
@@ -173,7 +227,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     size, total, squares = np.split(block_sum(blocks, moments), [1, 1 + N_FEATURES])
     mean = total / size
     scale = np.sqrt(np.maximum(squares / size - mean ** 2, 0)) + 1e-6
-    ranker = QualityModel(mean, scale, rank_pairs(blocks, mean, scale), 0.0)
+    ranker = QualityModel(mean, scale, rank_pairs(blocks, mean, scale, one_block=n_blocks == 1), 0.0)
     blocks.unpersist()
 
     def worths(batches):

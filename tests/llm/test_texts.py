@@ -66,6 +66,20 @@ def test_quality_pair_sums_equal_a_loop_over_pairs():
     assert np.allclose(quality.pair_sums(good, bad, w), [20, *gradient, *curve.ravel()])
 
 
+def test_quality_weights_minimise_the_loss_over_all_pairs(spark):
+    """Documents of different blocks are compared too; the features are made up."""
+    draw = np.random.default_rng(2)
+    k, n = quality.N_FEATURES, 1300
+    x = np.zeros((2 * n, k), np.float32)
+    x[:, :3] = draw.normal(size=(2 * n, 3)) + np.repeat([[0.8, 0, -0.4], [0, 0, 0]], n, axis=0)
+    rows = spark.createDataFrame([(i, int(i < n), bytearray(r.tobytes())) for i, r in enumerate(x)], "doc_id long, label int, x binary")
+    blocks = quality.comparison_blocks(rows, {0: n, 1: n}).cache()
+    assert blocks.count() == 3
+    w = quality.rank_pairs(blocks, np.zeros(k), np.ones(k))
+    sums = quality.pair_sums(x[:n].astype(float), x[n:].astype(float), w)
+    assert np.abs(w[:3]).max() > 0.3 and np.abs(sums[1:k + 1] / sums[0] + 1e-3 * w).max() < 1e-6
+
+
 def test_toxicity_finds_misspelt_insults_in_long_texts(spark):
     """The insults are made-up words."""
     draw = random.Random(3)
