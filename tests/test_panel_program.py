@@ -37,6 +37,30 @@ def test_twfe_equals_dummy_regression(spark, sf001):
     assert math.isclose(est, beta[0], rel_tol=1e-7, abs_tol=1e-9)
 
 
+def test_local_projections_equal_dummy_regressions(spark, sf001):
+    panel = P.clean_panel(spark, sf001).where("uninsured IS NOT NULL")
+    assert "Join" not in P._changes_ahead(spark.createDataFrame(panel.limit(50).collect(), panel.schema), [0, 2]) \
+        ._jdf.queryExecution().optimizedPlan().toString()
+    rows = panel.collect()
+    rate = {(r.county_id, r.year): r.uninsured for r in rows}
+    for found in P.did_local_projections(spark, sf001, horizons=(0, 3)).collect():
+        h, used = found.horizon, []
+        for r in rows:
+            before, later = rate.get((r.county_id, r.year - 1)), rate.get((r.county_id, r.year + h))
+            newly = r.adopted_year == r.year
+            if before is not None and later is not None and (newly or r.adopted_year is None or r.adopted_year > r.year + h):
+                used.append((r.county_id, r.year, newly, later - before))
+        county, year, treated, change = map(np.array, zip(*used))
+        x = np.column_stack([treated, year[:, None] == np.unique(year)]).astype(float)
+        beta, *_ = np.linalg.lstsq(x, change, rcond=None)
+        scores = x * (change - x @ beta)[:, None]
+        sums = np.array([scores[county == c].sum(axis=0) for c in np.unique(county)])
+        n, g, bread = len(used), len(sums), np.linalg.inv(x.T @ x)
+        error = math.sqrt((bread @ sums.T @ sums @ bread)[0, 0] * g / (g - 1) * (n - 1) / (n - x.shape[1]))
+        assert (found.n_treated, found.n_control) == (treated.sum(), n - treated.sum())
+        assert math.isclose(found.estimate, beta[0], rel_tol=1e-8) and math.isclose(found.std_error, error, rel_tol=1e-8)
+
+
 def test_panel_d_nondecreasing(spark, sf01):
     from pyspark.sql import Window, functions as F
     p = P.clean_panel(spark, sf01)
