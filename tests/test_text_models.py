@@ -1,6 +1,8 @@
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
+from estimark.operators.topics import digamma, fit_topics, mixtures
 from estimark.plans import text_models as T
 
 
@@ -39,3 +41,46 @@ def test_word_vectors_of_messages(spark, sf001):
     rows = T.word_embeddings(spark, sf001).collect()
     assert rows and all(len(r.vector) == 50 and r.word != r.neighbour and r.similarity < 1 + 1e-9 for r in rows)
     assert {r["rank"] for r in rows} == {1, 2, 3, 4, 5}
+
+
+def test_topics_read_messages_once_for_all_iterations(spark, monkeypatch):
+    words = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        words.add(1)
+        return text.split()
+    # made-up messages about two subjects
+    texts = [(i, "tea milk cup tea" if i % 2 else "bus road bus stop") for i in range(300)]
+    tokens = spark.createDataFrame(texts, "msg_id long, text string").select("msg_id", F.udf(seen, "array<string>")("text").alias("tokens"))
+    monkeypatch.setattr(T, "tokens_frame", lambda *_: tokens)
+    monkeypatch.setattr(T, "MESSAGES_PER_TASK", 100)
+    rows = T.message_topics(spark, "", k=2, top=2).collect()
+    assert {(r.topic, r["rank"]) for r in rows} == {(t, i) for t in (0, 1) for i in (1, 2)}
+    assert words.value <= 4 * len(texts)
+
+
+def test_topics_part_two_subjects(spark):
+    # made-up documents: words 0 to 4 or words 5 to 9, all with word 10; some documents occur more than once
+    draw = np.random.default_rng(4)
+    rows = []
+    for i in range(400):
+        words = sorted(draw.choice(5, 3, replace=False) + 5 * (i % 2))
+        rows.append(([*map(int, words), 10], [*map(float, draw.integers(1, 4, 3)), 1.0], int(1 + i % 3)))
+    shares = fit_topics(spark.createDataFrame(rows, "words array<int>, counts array<double>, n long"), 11, 2)
+    assert np.allclose(shares.sum(axis=1), 1)
+    first, second = shares[np.argsort(-shares[:, 0])]
+    assert first[:5].sum() > 0.8 and second[5:10].sum() > 0.8
+    often = [sum(n * c for w, counts, n in rows for x, c in zip(w, counts) if x == word) for word in range(5)]
+    assert np.allclose(first[:5] / first[:5].sum(), np.array(often) / sum(often), atol=0.01)
+
+
+def test_mixtures_settle_like_single_documents():
+    draw = np.random.default_rng(5)
+    sizes, topics = draw.integers(1, 30, 60), draw.gamma(1, 1, (8, 3))
+    word, count = draw.integers(0, 8, sizes.sum()), draw.integers(1, 5, sizes.sum()).astype(float)
+    start = np.cumsum(sizes) - sizes
+    found = mixtures(start, topics[word], count, 0.3)
+    for i, (a, n) in enumerate(zip(start, sizes)):
+        assert np.allclose(found[i], mixtures(np.array([0]), topics[word[a:a + n]], count[a:a + n], 0.3)[0], atol=1e-9)
+        assert np.isclose(found[i].sum(), 0.9 + count[a:a + n].sum())
+    assert np.allclose(digamma(np.array([0.5, 1.0, 10.0])), [-1.9635100260, -0.5772156649, 2.2517525890], atol=1e-6)
